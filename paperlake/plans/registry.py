@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paperlake.plans import curation, kpi
+from paperlake.plans import curation, evaluation, kpi
 
 
 def query_functions() -> dict:
@@ -26,4 +26,12 @@ def query_functions() -> dict:
         "pending_citation_ids": kpi.pending_citation_ids,
         "author_name_variants": kpi.author_name_variants,
         "kpi_report": kpi.kpi_report,
+        "latest_paper_vectors": evaluation.latest_paper_vectors,
+        "nearest_neighbours": evaluation.nearest_neighbours,
+        "relevant_ranks": evaluation.relevant_ranks,
+        "retrieval_metrics": evaluation.retrieval_metrics,
+        "primary_categories": evaluation.primary_categories,
+        "neighbour_category_overlap": evaluation.neighbour_category_overlap,
+        "spot_check_neighbours": evaluation.spot_check_neighbours,
+        "sample_papers": evaluation.sample_papers,
     }
