@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paperlake.plans import curation, evaluation, kpi
+from paperlake.plans import curation, evaluation, kpi, search
 
 
 def query_functions() -> dict:
@@ -34,4 +34,7 @@ def query_functions() -> dict:
         "neighbour_category_overlap": evaluation.neighbour_category_overlap,
         "spot_check_neighbours": evaluation.spot_check_neighbours,
         "sample_papers": evaluation.sample_papers,
+        "build_paper_index": search.build_paper_index,
+        "semantic_search": search.semantic_search,
+        "semantic_search_since": search.semantic_search_since,
     }
