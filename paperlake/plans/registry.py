@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paperlake.plans import curation, evaluation, kpi, search
+from paperlake.plans import curation, evaluation, experts, kpi, search
 
 
 def query_functions() -> dict:
@@ -37,4 +37,13 @@ def query_functions() -> dict:
         "build_paper_index": search.build_paper_index,
         "semantic_search": search.semantic_search,
         "semantic_search_since": search.semantic_search_since,
+        "paper_author_edges": experts.paper_author_edges,
+        "confirmed_affiliations": experts.confirmed_affiliations,
+        "author_profile_flags": experts.author_profile_flags,
+        "hit_authors": experts.hit_authors,
+        "author_hit_stats": experts.author_hit_stats,
+        "rank_experts": experts.rank_experts,
+        "expert_shortlist": experts.expert_shortlist,
+        "expert_prompts": experts.expert_prompts,
+        "find_experts": experts.find_experts,
     }
