@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paperlake.plans import curation, evaluation, experts, kpi, search
+from paperlake.plans import curation, evaluation, experts, kpi, search, statements
 
 
 def query_functions() -> dict:
@@ -46,4 +46,14 @@ def query_functions() -> dict:
         "expert_shortlist": experts.expert_shortlist,
         "expert_prompts": experts.expert_prompts,
         "find_experts": experts.find_experts,
+        "unpack_source_bundles": statements.unpack_source_bundles,
+        "extract_theorem_blocks": statements.extract_theorem_blocks,
+        "extract_bibitems": statements.extract_bibitems,
+        "extract_bibtex_entries": statements.extract_bibtex_entries,
+        "paper_bibliography": statements.paper_bibliography,
+        "resolve_block_citations": statements.resolve_block_citations,
+        "rerank_blocks": statements.rerank_blocks,
+        "citation_hop": statements.citation_hop,
+        "statement_prompts": statements.statement_prompts,
+        "find_statements": statements.find_statements,
     }
