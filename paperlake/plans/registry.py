@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paperlake.plans import curation, evaluation, experts, kpi, search, statements
+from paperlake.plans import curation, evaluation, experts, feed, kpi, search, statements
 
 
 def query_functions() -> dict:
@@ -56,4 +56,11 @@ def query_functions() -> dict:
         "citation_hop": statements.citation_hop,
         "statement_prompts": statements.statement_prompts,
         "find_statements": statements.find_statements,
+        "parse_feed_pages": feed.parse_feed_pages,
+        "merge_category_feeds": feed.merge_category_feeds,
+        "read_poll_marks": feed.read_poll_marks,
+        "category_high_water_marks": feed.category_high_water_marks,
+        "resolve_poll_cutoffs": feed.resolve_poll_cutoffs,
+        "select_new_feed_entries": feed.select_new_feed_entries,
+        "live_feed_update": feed.live_feed_update,
     }
