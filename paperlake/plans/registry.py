@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paperlake.plans import curation, evaluation, experts, feed, kpi, search, statements
+from paperlake.plans import answers, curation, evaluation, experts, feed, kpi, search, statements
 
 
 def query_functions() -> dict:
@@ -63,4 +63,10 @@ def query_functions() -> dict:
         "resolve_poll_cutoffs": feed.resolve_poll_cutoffs,
         "select_new_feed_entries": feed.select_new_feed_entries,
         "live_feed_update": feed.live_feed_update,
+        "classify_questions": answers.classify_questions,
+        "classify_fallback": answers.classify_fallback,
+        "trend_lookup_for_questions": answers.trend_lookup_for_questions,
+        "answer_prompts": answers.answer_prompts,
+        "answer_questions": answers.answer_questions,
+        "answer_mixed": answers.answer_mixed,
     }
