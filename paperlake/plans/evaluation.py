@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlake.operators import clustering as KM
 from paperlake.operators import evaluate as E
+from paperlake.operators import tfidf as TF
 from paperlake.plans.curation import curated_latest, raw_papers
 from paperlake.session import ensure_checkpoint_dir
 from paperlake.tables import read_table
@@ -18,7 +20,9 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     so they are computed once and survive the loss of an executor.
     """
     ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    stored = df.checkpoint(eager=True)
+    # Fresh column identities, so two checkpoints of one source can be joined.
+    return stored.select(*[F.col(f"`{c}`").alias(c) for c in stored.columns])
 
 
 def latest_paper_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +78,53 @@ def sample_papers(spark: SparkSession, root: str, n: int = 5000, seed: int = 42)
     """A repeatable sample of min(n, rows) distinct curated papers."""
     papers = curated_latest(spark, root).select("id", "title", "abstract")
     return E.hash_sample(papers, n, seed)
+
+
+def _labelled_abstracts(spark: SparkSession, root: str) -> DataFrame:
+    abstracts = abstract_vectors(spark, root)
+    labels = E.primary_categories(raw_papers(spark, root))
+    return abstracts.join(labels, "id", "left").withColumn("primary", F.coalesce("primary", F.lit("other")))
+
+
+def kmeans_clusters(spark: SparkSession, root: str, restarts: int = 10, seed: int = 42) -> DataFrame:
+    """k-means clusters of abstract vectors, k = number of distinct primary-category labels."""
+    labelled = materialize(spark, _labelled_abstracts(spark, root))
+    k = labelled.select("primary").distinct().count()
+    clusters = KM.kmeans(labelled.select("id", "embedding"), k, restarts, seed)
+    return clusters.join(labelled.select("id", "primary"), "id").select("id", "cluster", "primary")
+
+
+def cluster_scores(spark: SparkSession, root: str) -> DataFrame:
+    """V-measure and NMI between k-means clusters and primary-category labels."""
+    return KM.agreement(materialize(spark, kmeans_clusters(spark, root)))
+
+
+def _tfidf(spark: SparkSession, papers: DataFrame, max_features: int = 50000, stop_words=()):
+    papers = materialize(spark, papers.select("id", "title", "abstract"))
+    counts = materialize(spark, TF.term_counts(papers))
+    vocab = materialize(spark, TF.fit_vocabulary(counts, papers.count(), max_features, stop_words))
+    return papers, vocab, TF.tfidf_weights(counts, vocab)
+
+
+def tfidf_vectors(spark: SparkSession, root: str, max_features: int = 50000, stop_words=()) -> DataFrame:
+    """TF-IDF weights fitted on curated abstracts, for abstracts and titles."""
+    _, _, weights = _tfidf(spark, curated_latest(spark, root), max_features, stop_words)
+    return weights.select("id", "field", "term", "weight")
+
+
+def tfidf_ranks(spark: SparkSession, papers: DataFrame, max_features: int = 50000):
+    """(ranks, vocabulary size) of title-to-own-abstract retrieval with TF-IDF."""
+    papers, vocab, weights = _tfidf(spark, papers, max_features)
+    weights = materialize(spark, weights)
+    titles = materialize(spark, TF.sparse_vectors(weights, papers, "title"))
+    abstracts = materialize(spark, TF.sparse_vectors(weights, papers, "abstract"))
+    own = materialize(spark, TF.own_scores(titles, abstracts))
+    return TF.sparse_own_ranks(titles, abstracts, own), vocab.count()
+
+
+def tfidf_retrieval_scores(spark: SparkSession, root: str, max_features: int = 50000) -> DataFrame:
+    """Title-to-own-abstract retrieval quality of the TF-IDF baseline."""
+    ranks, terms = tfidf_ranks(spark, curated_latest(spark, root), max_features)
+    metrics = E.retrieval_metrics(ranks)
+    return metrics.select("queries", F.lit(terms).cast("bigint").alias("terms"), "mrr", "recall_1",
+                          "recall_10", "ndcg_10")

@@ -34,6 +34,10 @@ def query_functions() -> dict:
         "neighbour_category_overlap": evaluation.neighbour_category_overlap,
         "spot_check_neighbours": evaluation.spot_check_neighbours,
         "sample_papers": evaluation.sample_papers,
+        "kmeans_clusters": evaluation.kmeans_clusters,
+        "cluster_scores": evaluation.cluster_scores,
+        "tfidf_vectors": evaluation.tfidf_vectors,
+        "tfidf_retrieval_scores": evaluation.tfidf_retrieval_scores,
         "build_paper_index": search.build_paper_index,
         "semantic_search": search.semantic_search,
         "semantic_search_since": search.semantic_search_since,
