@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paperlake.plans import answers, curation, evaluation, experts, feed, kpi, search, statements
+from paperlake.plans import answers, curation, evaluation, experts, feed, kpi, search, statements, streams
 
 
 def query_functions() -> dict:
@@ -67,6 +67,10 @@ def query_functions() -> dict:
         "resolve_poll_cutoffs": feed.resolve_poll_cutoffs,
         "select_new_feed_entries": feed.select_new_feed_entries,
         "live_feed_update": feed.live_feed_update,
+        "dedup_live_stream": streams.dedup_live_stream,
+        "category_year_counts_stream": streams.category_year_counts_stream,
+        "land_replay_topic": streams.land_replay_topic,
+        "consume_live_updates": streams.consume_live_updates,
         "classify_questions": answers.classify_questions,
         "classify_fallback": answers.classify_fallback,
         "trend_lookup_for_questions": answers.trend_lookup_for_questions,
