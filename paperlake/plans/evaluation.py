@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlake.operators import ann as ANN
 from paperlake.operators import clustering as KM
 from paperlake.operators import evaluate as E
 from paperlake.operators import tfidf as TF
 from paperlake.plans.curation import curated_latest, raw_papers
-from paperlake.session import ensure_checkpoint_dir
+from paperlake.session import checkpointed
 from paperlake.tables import read_table
 
 
@@ -19,10 +20,7 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     Used for inputs that several stages scan (block counting, then scoring),
     so they are computed once and survive the loss of an executor.
     """
-    ensure_checkpoint_dir(spark)
-    stored = df.checkpoint(eager=True)
-    # Fresh column identities, so two checkpoints of one source can be joined.
-    return stored.select(*[F.col(f"`{c}`").alias(c) for c in stored.columns])
+    return checkpointed(df)
 
 
 def latest_paper_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -128,3 +126,15 @@ def tfidf_retrieval_scores(spark: SparkSession, root: str, max_features: int = 5
     metrics = E.retrieval_metrics(ranks)
     return metrics.select("queries", F.lit(terms).cast("bigint").alias("terms"), "mrr", "recall_1",
                           "recall_10", "ndcg_10")
+
+
+def approximate_search(spark: SparkSession, root: str, k: int = 10, num_candidates: int | None = None,
+                       n_cells: int | None = None) -> DataFrame:
+    """Approximate nearest abstracts for every title vector, within a candidate budget.
+
+    The budget defaults to max(100, 20k) index rows per query; probing the
+    cells that hold them is what keeps the search sub-quadratic.
+    """
+    abstracts = abstract_vectors(spark, root)
+    titles = materialize(spark, _field(spark, root, "title").withColumnRenamed("id", "query_id"))
+    return ANN.ann_join(titles, abstracts, k, num_candidates=num_candidates, n_cells=n_cells)

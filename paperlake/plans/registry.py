@@ -34,6 +34,7 @@ def query_functions() -> dict:
         "neighbour_category_overlap": evaluation.neighbour_category_overlap,
         "spot_check_neighbours": evaluation.spot_check_neighbours,
         "sample_papers": evaluation.sample_papers,
+        "approximate_search": evaluation.approximate_search,
         "kmeans_clusters": evaluation.kmeans_clusters,
         "cluster_scores": evaluation.cluster_scores,
         "tfidf_vectors": evaluation.tfidf_vectors,

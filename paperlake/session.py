@@ -63,3 +63,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint folder for one run's output."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    Used for inputs that several stages scan, so they are computed once and
+    survive the loss of an executor. Columns get fresh identities, so two
+    stored copies of one source can be joined.
+    """
+    from pyspark.sql import functions as F
+
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return stored.select(*[F.col(f"`{c}`").alias(c) for c in stored.columns])
