@@ -53,11 +53,23 @@ def paper_categories(raw: DataFrame) -> DataFrame:
     return latest.select("id", whitespace_tokens("categories").alias("cats"), "title")
 
 
+def paper_texts(raw: DataFrame) -> DataFrame:
+    """Title, abstract and category tokens per id from its row with the latest valid update_date."""
+    latest = latest_per_id(raw.select("id", "title", "abstract", "categories", "update_date"))
+    return latest.select("id", "title", "abstract", whitespace_tokens("categories").alias("cats"))
+
+
+def primary_label(cats="cats", targets=TARGET_CATEGORIES):
+    """First of the category tokens that is a target, else 'other'."""
+    wanted = F.array(*[F.lit(t) for t in targets])
+    cats = F.col(cats) if isinstance(cats, str) else cats
+    first = F.get(F.filter(cats, lambda c: F.array_contains(wanted, c)), 0)
+    return F.coalesce(first, F.lit("other"))
+
+
 def primary_categories(raw: DataFrame, targets=TARGET_CATEGORIES) -> DataFrame:
     """First own category that is a target, else 'other'."""
-    wanted = F.array(*[F.lit(t) for t in targets])
-    first = F.get(F.filter(F.col("cats"), lambda c: F.array_contains(wanted, c)), 0)
-    return paper_categories(raw).select("id", F.coalesce(first, F.lit("other")).alias("primary"))
+    return paper_categories(raw).select("id", primary_label("cats", targets).alias("primary"))
 
 
 def neighbour_category_overlap(neighbours: DataFrame, abstracts: DataFrame, categories: DataFrame,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from paperlake.operators import ann as ANN
 from paperlake.operators import clustering as KM
 from paperlake.operators import evaluate as E
 from paperlake.operators import tfidf as TF
+from paperlake.functions.text import clean_text
 from paperlake.plans.curation import curated_latest, raw_papers
 from paperlake.session import checkpointed
 from paperlake.tables import read_table
@@ -138,3 +141,97 @@ def approximate_search(spark: SparkSession, root: str, k: int = 10, num_candidat
     abstracts = abstract_vectors(spark, root)
     titles = materialize(spark, _field(spark, root, "title").withColumnRenamed("id", "query_id"))
     return ANN.ann_join(titles, abstracts, k, num_candidates=num_candidates, n_cells=n_cells)
+
+
+def comparison_papers(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Ids with both a title and an abstract vector, with cleaned text, categories and label.
+
+    The text is that of the id's raw row with the latest valid update date;
+    ``n`` draws a repeatable hash sample instead of taking every id.
+    """
+    latest = latest_paper_vectors(spark, root)
+    both = (latest.groupBy("id").agg(F.count_distinct("field").alias("_f"))
+            .filter(F.col("_f") == 2).select("id"))
+    texts = E.paper_texts(raw_papers(spark, root))
+    papers = both.join(texts, "id", "left").select(
+        "id", clean_text("title").alias("title"), clean_text("abstract").alias("abstract"),
+        F.coalesce("cats", F.array().cast("array<string>")).alias("cats"))
+    papers = papers.withColumn("primary", E.primary_label("cats"))
+    if n is not None:
+        papers = E.hash_sample(papers, n, seed)
+    return materialize(spark, papers)
+
+
+def _clustering_scores(spark: SparkSession, clusters: DataFrame, papers: DataFrame) -> dict:
+    scored = KM.agreement(materialize(spark, clusters.join(papers.select("id", "primary"), "id"))).first()
+    return {"v_measure": scored["v_measure"], "nmi": scored["nmi"]}
+
+
+def _dense_model_row(spark: SparkSession, name: str, titles: DataFrame, abstracts: DataFrame,
+                     papers: DataFrame, time_s: float, k: int, restarts: int, seed: int) -> dict:
+    dim = abstracts.select(F.size("embedding").alias("d")).first()["d"]
+    neighbours = E.nearest_neighbours(abstracts, k)
+    overlap = E.neighbour_category_overlap(neighbours, abstracts, papers, k).first()["overlap"]
+    metrics = E.retrieval_metrics(E.relevant_ranks(titles, abstracts)).first()
+    n_labels = papers.select("primary").distinct().count()
+    clusters = KM.kmeans(abstracts, n_labels, restarts, seed)
+    return {"model": name, "dim": dim, "time_s": time_s, "overlap": overlap,
+            **{m: metrics[m] for m in ("mrr", "recall_1", "recall_10", "ndcg_10")},
+            **_clustering_scores(spark, clusters, papers)}
+
+
+def _tfidf_model_row(spark: SparkSession, papers: DataFrame, k: int, restarts: int, seed: int,
+                     max_features: int) -> dict:
+    start = time.perf_counter()
+    papers_t, vocab, weights = _tfidf(spark, papers.select("id", "title", "abstract"), max_features)
+    weights = materialize(spark, weights)
+    titles = materialize(spark, TF.sparse_vectors(weights, papers_t, "title"))
+    abstracts = materialize(spark, TF.sparse_vectors(weights, papers_t, "abstract"))
+    elapsed = time.perf_counter() - start
+    terms = vocab.count()
+    own = materialize(spark, TF.own_scores(titles, abstracts))
+    metrics = E.retrieval_metrics(TF.sparse_own_ranks(titles, abstracts, own)).first()
+    neighbours = TF.sparse_neighbours(abstracts, k)
+    overlap = E.neighbour_category_overlap(neighbours, abstracts, papers, k).first()["overlap"]
+    n_labels = papers.select("primary").distinct().count()
+    clusters = KM.kmeans_features(materialize(spark, TF.sparse_features(abstracts, max(terms, 1))),
+                                  n_labels, restarts, seed)
+    return {"model": "tfidf", "dim": terms, "time_s": elapsed, "overlap": overlap,
+            **{m: metrics[m] for m in ("mrr", "recall_1", "recall_10", "ndcg_10")},
+            **_clustering_scores(spark, clusters, papers)}
+
+
+COMPARISON_SCHEMA = ("model string, dim int, time_s double, overlap double, mrr double, recall_1 double, "
+                     "recall_10 double, ndcg_10 double, v_measure double, nmi double")
+
+
+def compare_encoders(spark: SparkSession, root: str, encoders=None, n: int | None = None, seed: int = 42,
+                     k: int = 10, restarts: int = 10, max_features: int = 50000) -> DataFrame:
+    """One evaluation row per model on one set of papers: the stored vectors ('given'),
+    each encoder passed in (by its ``name``), and the TF-IDF baseline ('tfidf').
+
+    Every score is a distributed job over the whole set; only the one-row
+    results meet on the driver to form the table. ``time_s`` is the time to
+    embed titles and abstracts (0 for stored vectors; fitting and weighting
+    for TF-IDF).
+    """
+    from paperlake.functions.encoders import HashingEncoder, embed
+
+    encoders = [HashingEncoder(64)] if encoders is None else list(encoders)
+    papers = comparison_papers(spark, root, n, seed)
+    latest = latest_paper_vectors(spark, root)
+    rows = []
+    given_t = materialize(spark, E.field_vectors(latest, "title").join(papers.select("id"), "id", "left_semi"))
+    given_a = materialize(spark, E.field_vectors(latest, "abstract").join(papers.select("id"), "id", "left_semi"))
+    rows.append(_dense_model_row(spark, "given", given_t, given_a, papers, 0.0, k, restarts, seed))
+    for encoder in encoders:
+        start = time.perf_counter()
+        titles = materialize(spark, papers.select("id", embed("title", encoder).alias("embedding")))
+        abstracts = materialize(spark, papers.select("id", embed("abstract", encoder).alias("embedding")))
+        elapsed = time.perf_counter() - start
+        name = getattr(encoder, "name", type(encoder).__name__)
+        rows.append(_dense_model_row(spark, name, titles, abstracts, papers, elapsed, k, restarts, seed))
+    rows.append(_tfidf_model_row(spark, papers, k, restarts, seed, max_features))
+    return spark.createDataFrame([tuple(r[c] for c in ("model", "dim", "time_s", "overlap", "mrr", "recall_1",
+                                                         "recall_10", "ndcg_10", "v_measure", "nmi"))
+                                  for r in rows], COMPARISON_SCHEMA)

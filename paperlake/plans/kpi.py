@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.operators import citations as CI
+from paperlake.operators import enrich as EN
 from paperlake.operators import trends as T
 from paperlake.operators.corpus import topic_reconciliation as _topic_reconciliation
 from paperlake.operators.corpus import unified_corpus as _unified_corpus
@@ -144,3 +145,20 @@ def kpi_report(spark: SparkSession, root: str, categories=None, out_dir: str | N
             .unionByName(kt.select(F.lit("keyword_trends").alias("report"), F.col("keyword").alias("label"),
                                    "year", F.col("paper_count").alias("count"), "avg_citations",
                                    "reliable")))
+
+
+def backfill_citation_counts(spark: SparkSession, root: str, client, log_path: str | None = None,
+                             **fetch_args) -> DataFrame:
+    """Look up citation counts of curated ids still pending and append the replies.
+
+    The given lookup log is read-only input; replies go to ``log_path``, a
+    folder that later runs reuse, so a rerun only asks for ids that are
+    still pending across both. Returns the whole log: given rows and every
+    appended reply, in the lookup log's columns.
+    """
+    log_path = log_path or scratch_path(spark, "citation-replies")
+    given = lookups(spark, root).select("id", "citation_count", "status", "fetched_at")
+    log = given.unionByName(EN.read_replies(spark, log_path))
+    pending = CI.pending_citation_ids(curated_papers(spark, root), log)
+    appended = EN.backfill(pending, client, log_path, **fetch_args)
+    return given.unionByName(appended)

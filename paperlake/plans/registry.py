@@ -36,6 +36,7 @@ def query_functions() -> dict:
         "sample_papers": evaluation.sample_papers,
         "approximate_search": evaluation.approximate_search,
         "kmeans_clusters": evaluation.kmeans_clusters,
+        "compare_encoders": evaluation.compare_encoders,
         "cluster_scores": evaluation.cluster_scores,
         "tfidf_vectors": evaluation.tfidf_vectors,
         "tfidf_retrieval_scores": evaluation.tfidf_retrieval_scores,
