@@ -13,6 +13,7 @@ def query_functions() -> dict:
         "curate_recent_papers": curation.curate_recent_papers,
         "curation_audit_counts": curation.curation_audit_counts,
         "decode_paper_messages": kpi.decode_paper_messages,
+        "paper_message_quarantine": kpi.paper_message_quarantine,
         "encode_paper_messages": kpi.encode_paper_messages,
         "topic_reconciliation": kpi.topic_reconciliation,
         "unified_corpus": kpi.unified_corpus,
@@ -43,6 +44,7 @@ def query_functions() -> dict:
         "build_paper_index": search.build_paper_index,
         "semantic_search": search.semantic_search,
         "semantic_search_since": search.semantic_search_since,
+        "approximate_semantic_search": search.approximate_semantic_search,
         "paper_author_edges": experts.paper_author_edges,
         "confirmed_affiliations": experts.confirmed_affiliations,
         "author_profile_flags": experts.author_profile_flags,
@@ -72,6 +74,7 @@ def query_functions() -> dict:
         "dedup_live_stream": streams.dedup_live_stream,
         "category_year_counts_stream": streams.category_year_counts_stream,
         "land_replay_topic": streams.land_replay_topic,
+        "land_replay_counts": streams.land_replay_counts,
         "consume_live_updates": streams.consume_live_updates,
         "classify_questions": answers.classify_questions,
         "classify_fallback": answers.classify_fallback,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.functions.encoders import HashingEncoder
+from paperlake.operators import ann as ANN
 from paperlake.operators import search as S
 from paperlake.plans.curation import curated_latest
 from paperlake.plans.evaluation import materialize
@@ -55,3 +56,15 @@ def hits_with_papers(hits: DataFrame, index: DataFrame) -> DataFrame:
     """Search hits joined to their paper fields (without vectors)."""
     papers = index.drop("embedding")
     return hits.join(papers, "id").withColumn("submitted", F.col("submitted"))
+
+
+def approximate_semantic_search(spark: SparkSession, root: str, k: int = 5, num_candidates: int | None = None,
+                                encoder=DEFAULT_ENCODER) -> DataFrame:
+    """The k nearest papers for every question, searching only the index cells nearest to it.
+
+    The candidate budget defaults to max(100, 20k) papers per question; the
+    scores of returned papers are exact, only papers outside the probed cells
+    can be missed.
+    """
+    index = materialize(spark, build_paper_index(spark, root, encoder).select("id", "embedding"))
+    return ANN.ann_join(question_vectors(spark, root, encoder), index, k, num_candidates=num_candidates)

@@ -39,3 +39,9 @@ def consume_live_updates(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER
     work_dir = scratch_path(spark, "live-consumer")
     IX.consume_live(spark, table_path(root, "paper_messages"), work_dir, encoder)
     return IX.current_index(spark, base, work_dir)
+
+
+def land_replay_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Messages consumed and messages dropped as invalid by one landing of the replay topic."""
+    run_dir = TP.land_topic(spark, table_path(root, "paper_messages"), scratch_path(spark, "landed-replay"))
+    return TP.landing_counts(spark, run_dir)
