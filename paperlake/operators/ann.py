@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructField, StructType
 
 from paperlake.functions.vectors import round6, stack, top_k_rows
+from paperlake.operators.knn import SCORE_CHUNK_ROWS
 from paperlake.session import checkpointed
 
 # Upper bound on the number of cells; the centre matrix shipped to every
@@ -125,7 +126,7 @@ def _cell_blocks(probes: DataFrame, cells: DataFrame, query_block_rows: int, ind
 def ann_join(queries: DataFrame, index: DataFrame, k: int, *, num_candidates: int | None = None,
              n_cells: int | None = None, centres: np.ndarray | None = None, query_id: str = "query_id",
              index_id: str = "id", vec: str = "embedding", seed: int = 42,
-             query_block_rows: int = 1024, index_block_rows: int = 8192) -> DataFrame:
+             query_block_rows: int = 8192, index_block_rows: int = 8192) -> DataFrame:
     """Approximate top-k per query: (query_id, rank, id, score), ranked by score desc, id asc.
 
     ``queries`` and ``index`` should be stored (checkpointed) inputs, since
@@ -169,12 +170,17 @@ def ann_join(queries: DataFrame, index: DataFrame, k: int, *, num_candidates: in
         if qdf.empty or xdf.empty:
             return pd.DataFrame({"_q": [], "_x": [], "score": []})
         xdf = xdf.sort_values("_x", kind="stable").reset_index(drop=True)
-        scores = round6(stack(qdf[vec]) @ stack(xdf["_xv"]).T)
-        picks = top_k_rows(scores, k)
-        qi = np.concatenate([np.full(len(p), r, dtype=np.int64) for r, p in enumerate(picks)])
-        xi = np.concatenate(picks).astype(np.int64)
-        return pd.DataFrame({"_q": qdf[query_id].to_numpy()[qi], "_x": xdf["_x"].to_numpy()[xi],
-                             "score": scores[qi, xi]})
+        xt = stack(xdf["_xv"]).T
+        x_ids = xdf["_x"].to_numpy()
+        parts = []
+        for start in range(0, len(qdf), SCORE_CHUNK_ROWS):
+            sub = qdf.iloc[start:start + SCORE_CHUNK_ROWS]
+            scores = round6(stack(sub[vec]) @ xt)
+            picks = top_k_rows(scores, k)
+            qi = np.concatenate([np.full(len(p), r, dtype=np.int64) for r, p in enumerate(picks)])
+            xi = np.concatenate(picks).astype(np.int64)
+            parts.append(pd.DataFrame({"_q": sub[query_id].to_numpy()[qi], "_x": x_ids[xi], "score": scores[qi, xi]}))
+        return pd.concat(parts, ignore_index=True)
 
     partial = (lhs.groupBy("cell", "_qb", "_xb")
                .cogroup(rhs.groupBy("cell", "_qb", "_xb"))

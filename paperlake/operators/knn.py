@@ -1,8 +1,10 @@
 """Exact k-nearest-neighbour joins by blocked matrix products.
 
-Both sides are cut into hash blocks of bounded size. Each query block meets
-each index block exactly once, through a cogroup on the pair of block
-numbers, where one task scores the block pair with a NumPy matrix product
+Both sides are cut into hash blocks of equal bounded size, which keeps the
+copies each side makes in the shuffle (one per block of the other side) as
+few as task memory allows. Each query block meets each index block exactly
+once, through a cogroup on the pair of block numbers, where one task scores
+the block pair with NumPy matrix products, a chunk of query rows at a time,
 and keeps only its k best per query. A final ``row_number`` window over at
 most ``k x index blocks`` rows per query merges the partial lists. No task
 ever holds more than one query block and one index block, no pair list is
@@ -22,6 +24,9 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from paperlake.functions.vectors import round6, stack, top_k_rows
 
 _NO_DAY = np.iinfo(np.int64).min
+# Query rows scored at once inside a task: bounds the score matrix to
+# SCORE_CHUNK_ROWS x index block rows doubles (64 MB for 8192-row blocks).
+SCORE_CHUNK_ROWS = 1024
 
 
 def block_count(df: DataFrame, rows_per_block: int) -> int:
@@ -49,7 +54,7 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "q
              query_vec: str = "embedding", index_id: str = "id", index_vec: str = "embedding",
              out_query: str | None = None, out_index: str = "id", exclude_self: bool = False,
              since_col: str | None = None, index_date_col: str | None = None,
-             query_block_rows: int = 1024, index_block_rows: int = 8192) -> DataFrame:
+             query_block_rows: int = 8192, index_block_rows: int = 8192) -> DataFrame:
     """For each query, its k best index rows: (query, rank, id, score).
 
     score is the dot product of the unit vectors in double, rounded to 6
@@ -74,25 +79,25 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "q
         if qdf.empty or xdf.empty:
             return pd.DataFrame({"_q": [], "_x": [], "score": []})
         xdf = xdf.sort_values(index_id, kind="stable").reset_index(drop=True)
-        scores = round6(stack(qdf[query_vec]) @ stack(xdf[index_vec]).T)
-        if exclude_self:
-            same = qdf[query_id].to_numpy()[:, None] == xdf[index_id].to_numpy()[None, :]
-            scores[same] = -np.inf
-        if since_col:
-            bound = _days(qdf[since_col])
-            dates = _days(xdf[index_date_col])
-            too_old = (dates[None, :] < bound[:, None]) & (bound[:, None] != _NO_DAY)
-            scores[too_old] = -np.inf
-        picks = top_k_rows(scores, k)
-        qi = np.concatenate([np.full(len(p), r) for r, p in enumerate(picks)]) if picks else []
-        xi = np.concatenate(picks) if picks else []
-        qi = np.asarray(qi, dtype=np.int64)
-        xi = np.asarray(xi, dtype=np.int64)
-        return pd.DataFrame({
-            "_q": qdf[query_id].to_numpy()[qi],
-            "_x": xdf[index_id].to_numpy()[xi],
-            "score": scores[qi, xi] if len(qi) else np.zeros(0),
-        })
+        xt = stack(xdf[index_vec]).T
+        x_ids = xdf[index_id].to_numpy()
+        dates = _days(xdf[index_date_col]) if since_col else None
+        parts = []
+        for start in range(0, len(qdf), SCORE_CHUNK_ROWS):
+            sub = qdf.iloc[start:start + SCORE_CHUNK_ROWS]
+            scores = round6(stack(sub[query_vec]) @ xt)
+            if exclude_self:
+                scores[sub[query_id].to_numpy()[:, None] == x_ids[None, :]] = -np.inf
+            if since_col:
+                bound = _days(sub[since_col])
+                too_old = (dates[None, :] < bound[:, None]) & (bound[:, None] != _NO_DAY)
+                scores[too_old] = -np.inf
+            picks = top_k_rows(scores, k)
+            qi = np.concatenate([np.full(len(p), r, dtype=np.int64) for r, p in enumerate(picks)])
+            xi = np.concatenate(picks).astype(np.int64)
+            parts.append(pd.DataFrame({"_q": sub[query_id].to_numpy()[qi], "_x": x_ids[xi],
+                                       "score": scores[qi, xi]}))
+        return pd.concat(parts, ignore_index=True)
 
     lhs, rhs = pair_blocks(q, x, query_id, index_id, qb, xb)
     partial = lhs.cogroup(rhs).applyInPandas(kernel, schema)
@@ -103,7 +108,7 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "q
 
 
 def ranks_of_own(queries: DataFrame, index: DataFrame, own: DataFrame, *, key: str = "id",
-                 vec: str = "embedding", query_block_rows: int = 1024,
+                 vec: str = "embedding", query_block_rows: int = 8192,
                  index_block_rows: int = 8192) -> DataFrame:
     """Untruncated rank of each query's own index row: (id, rank, score).
 
@@ -122,13 +127,18 @@ def ranks_of_own(queries: DataFrame, index: DataFrame, own: DataFrame, *, key: s
             return pd.DataFrame({"_q": [], "ahead": []})
         if xdf.empty:
             return pd.DataFrame({"_q": qdf[key].to_numpy(), "ahead": np.zeros(len(qdf), dtype=np.int64)})
-        scores = round6(stack(qdf[vec]) @ stack(xdf[vec]).T)
-        own_s = qdf["own_score"].to_numpy(dtype=np.float64)[:, None]
-        q_ids = qdf[key].to_numpy()[:, None]
+        xt = stack(xdf[vec]).T
         x_ids = xdf[key].to_numpy()[None, :]
-        ahead = (scores > own_s) | ((scores == own_s) & (x_ids < q_ids))
-        ahead &= x_ids != q_ids
-        return pd.DataFrame({"_q": qdf[key].to_numpy(), "ahead": ahead.sum(axis=1).astype(np.int64)})
+        counts = []
+        for start in range(0, len(qdf), SCORE_CHUNK_ROWS):
+            sub = qdf.iloc[start:start + SCORE_CHUNK_ROWS]
+            scores = round6(stack(sub[vec]) @ xt)
+            own_s = sub["own_score"].to_numpy(dtype=np.float64)[:, None]
+            q_ids = sub[key].to_numpy()[:, None]
+            ahead = (scores > own_s) | ((scores == own_s) & (x_ids < q_ids))
+            ahead &= x_ids != q_ids
+            counts.append(ahead.sum(axis=1).astype(np.int64))
+        return pd.DataFrame({"_q": qdf[key].to_numpy(), "ahead": np.concatenate(counts)})
 
     lhs, rhs = pair_blocks(q, x, key, key, qb, xb)
     partial = lhs.cogroup(rhs).applyInPandas(kernel, schema)

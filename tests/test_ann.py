@@ -89,3 +89,15 @@ def test_recall_measure(spark):
                                    "query_id string, rank int, id string, score double")
     row = ANN.recall_at_k(approx, exact).first()
     assert row["queries"] == 2 and row["recall"] == pytest.approx(0.25)
+
+
+def test_chunked_scoring_is_exact(spark, vectors, monkeypatch):
+    from paperlake.operators import knn as KNN
+
+    dfq, dfx, queries, index = vectors
+    # Score a few query rows at a time, so every task works through many chunks.
+    monkeypatch.setattr(ANN, "SCORE_CHUNK_ROWS", 7)
+    monkeypatch.setattr(KNN, "SCORE_CHUNK_ROWS", 7)
+    want = brute_force(queries, index, 4)
+    assert as_lists(ANN.ann_join(dfq, dfx, 4, num_candidates=10 ** 9, n_cells=3)) == want
+    assert as_lists(KNN.knn_join(dfq, dfx, 4)) == want
