@@ -86,17 +86,18 @@ def top_authors(kpi: DataFrame, n: int = 20) -> DataFrame:
 def author_name_variants(raw: DataFrame) -> DataFrame:
     """Author spellings grouped by their decoded form, with distinct papers per form.
 
-    Decoding runs once per distinct spelling; the grouping by decoded name is
-    then a JVM aggregation.
+    Decoding runs once per distinct spelling, giving a spelling-to-name
+    table. Papers are then counted from distinct (name, id) pairs, so no
+    row ever holds the paper list of an author, however many papers the
+    most prolific author has; the join on spelling is left to adaptive
+    skew handling.
     """
     pieces = raw.select("id", F.explode(split_authors("authors")).alias("spelling"))
-    per_spelling = pieces.groupBy("spelling").agg(F.collect_set("id").alias("_ids"))
-    decoded = per_spelling.withColumn("name", decode_latex_col("spelling"))
-    exploded = decoded.select("name", "spelling", F.explode("_ids").alias("id"))
-    return exploded.groupBy("name").agg(
-        F.array_sort(F.collect_set("spelling")).alias("spellings"),
-        F.count_distinct("id").alias("papers"),
-    )
+    names = pieces.select("spelling").distinct().withColumn("name", decode_latex_col("spelling"))
+    spellings = names.groupBy("name").agg(F.array_sort(F.collect_set("spelling")).alias("spellings"))
+    papers = (pieces.join(names, "spelling").select("name", "id").distinct()
+              .groupBy("name").agg(F.count(F.lit(1)).alias("papers")))
+    return spellings.join(papers, "name").select("name", "spellings", "papers")
 
 
 def keyword_tags(kpi: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:

@@ -67,3 +67,13 @@ def test_agreement_ignores_cluster_numbering(spark):
     hl = -sum(v / n * math.log(v / n) for v in pl.values())
     hc = -sum(v / n * math.log(v / n) for v in pc.values())
     assert a["v_measure"] == pytest.approx(2 * mi / (hl + hc))
+
+
+def test_author_name_variants_merge_spellings(spark):
+    # Made-up author lists; the two spellings of one name differ only by a LaTeX escape.
+    raw = spark.createDataFrame(
+        [("p1", "S. Klav\\v{z}ar and B. Brown"), ("p2", "S. Klavžar, C. Chen"), ("p3", "S. Klav\\v{z}ar"),
+         ("p3", "S. Klav\\v{z}ar"), ("p4", None), ("p5", "")], "id string, authors string")
+    got = {r["name"]: (r["spellings"], r["papers"]) for r in T.author_name_variants(raw).collect()}
+    assert got == {"S. Klavžar": (["S. Klav\\v{z}ar", "S. Klavžar"], 3), "B. Brown": (["B. Brown"], 1),
+                   "C. Chen": (["C. Chen"], 1)}
