@@ -113,12 +113,21 @@ def tfidf_vectors(spark: SparkSession, root: str, max_features: int = 50000, sto
     return weights.select("id", "field", "term", "weight")
 
 
+def _field_vectors(spark: SparkSession, weights: DataFrame, papers: DataFrame):
+    """Title and abstract sparse vectors, aggregated and stored once for both fields."""
+    both = materialize(spark, TF.sparse_field_vectors(weights, papers))
+
+    def field(name):
+        # Fresh column identities per side, as the two sides are later joined.
+        return both.filter(F.col("field") == name).select(*[F.col(c).alias(c) for c in ("id", "terms", "weights")])
+
+    return field("title"), field("abstract")
+
+
 def tfidf_ranks(spark: SparkSession, papers: DataFrame, max_features: int = 50000):
     """(ranks, vocabulary size) of title-to-own-abstract retrieval with TF-IDF."""
     papers, vocab, weights = _tfidf(spark, papers, max_features)
-    weights = materialize(spark, weights)
-    titles = materialize(spark, TF.sparse_vectors(weights, papers, "title"))
-    abstracts = materialize(spark, TF.sparse_vectors(weights, papers, "abstract"))
+    titles, abstracts = _field_vectors(spark, weights, papers)
     own = materialize(spark, TF.own_scores(titles, abstracts))
     return TF.sparse_own_ranks(titles, abstracts, own), vocab.count()
 
@@ -184,9 +193,7 @@ def _tfidf_model_row(spark: SparkSession, papers: DataFrame, k: int, restarts: i
                      max_features: int) -> dict:
     start = time.perf_counter()
     papers_t, vocab, weights = _tfidf(spark, papers.select("id", "title", "abstract"), max_features)
-    weights = materialize(spark, weights)
-    titles = materialize(spark, TF.sparse_vectors(weights, papers_t, "title"))
-    abstracts = materialize(spark, TF.sparse_vectors(weights, papers_t, "abstract"))
+    titles, abstracts = _field_vectors(spark, weights, papers_t)
     elapsed = time.perf_counter() - start
     terms = vocab.count()
     own = materialize(spark, TF.own_scores(titles, abstracts))
