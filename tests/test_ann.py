@@ -1,7 +1,8 @@
-"""Approximate search against a brute-force search over small built vectors."""
+"""Approximate search against a brute-force search over small built vectors, and its recall on stored vectors."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paperlake.operators import ann as ANN
 
@@ -101,3 +102,18 @@ def test_chunked_scoring_is_exact(spark, vectors, monkeypatch):
     want = brute_force(queries, index, 4)
     assert as_lists(ANN.ann_join(dfq, dfx, 4, num_candidates=10 ** 9, n_cells=3)) == want
     assert as_lists(KNN.knn_join(dfq, dfx, 4)) == want
+
+
+def test_recall_on_stored_vectors(spark, data_root):
+    import os
+
+    from paperlake.operators.knn import knn_join
+    from paperlake.plans import evaluation as EV
+
+    root = os.path.join(data_root, "sf0.1")
+    abstracts = EV.abstract_vectors(spark, root)
+    titles = EV.materialize(spark, EV.latest_paper_vectors(spark, root).filter("field = 'title'")
+                            .select(F.col("id").alias("query_id"), "embedding"))
+    exact = knn_join(titles, abstracts, 10)
+    approx = EV.approximate_search(spark, root)
+    assert ANN.recall_at_k(approx, exact).first()["recall"] >= 0.9
