@@ -52,6 +52,20 @@ def semantic_search_since(spark: SparkSession, root: str, k: int = 5, encoder=DE
     return S.semantic_search(question_vectors(spark, root, encoder), index, k, since_col="since")
 
 
+def nearest_papers(query_vectors: DataFrame, index: DataFrame, k: int, num_candidates: int | None = None,
+                   since_col: str | None = None) -> DataFrame:
+    """Top-k papers per question: exact by default, or approximate within a candidate budget.
+
+    The exact search defines the result; with ``num_candidates`` only the
+    index cells nearest each question are scored (scores stay exact). A
+    per-question date bound always uses the exact search, where the bound
+    applies before the cut.
+    """
+    if num_candidates is None or since_col is not None:
+        return S.semantic_search(query_vectors, index, k, since_col=since_col)
+    return ANN.ann_join(query_vectors, index.select("id", "embedding"), k, num_candidates=num_candidates)
+
+
 def hits_with_papers(hits: DataFrame, index: DataFrame) -> DataFrame:
     """Search hits joined to their paper fields (without vectors)."""
     papers = index.drop("embedding")

@@ -117,3 +117,18 @@ def test_recall_on_stored_vectors(spark, data_root):
     exact = knn_join(titles, abstracts, 10)
     approx = EV.approximate_search(spark, root)
     assert ANN.recall_at_k(approx, exact).first()["recall"] >= 0.9
+
+
+def test_pipelines_search_every_cell_like_exact(spark, data_root):
+    import os
+
+    from paperlake.plans import experts, statements
+
+    root = os.path.join(data_root, "odd")
+    exact = experts.interest_hits(spark, root)
+    probed = experts.interest_hits(spark, root, num_candidates=10 ** 9)
+    assert sorted(exact.collect()) == sorted(probed.collect())
+    budget = experts.interest_hits(spark, root, num_candidates=500)
+    assert budget.count() == exact.count()
+    run = statements.StatementSearch(spark, root, num_candidates=10 ** 9)
+    assert sorted(run.hits.collect()) == sorted(statements.StatementSearch(spark, root).hits.collect())
