@@ -68,3 +68,35 @@ def test_idf_example(spark):
     vocab = {r["term"]: r["idf"] for r in TF.fit_vocabulary(TF.term_counts(papers), 2).collect()}
     assert abs(vocab["aa"] - 1.0) < 1e-12
     assert abs(vocab["bb"] - 1.4054651081081644) < 1e-12
+
+
+def test_sparse_neighbours_match_brute_force(spark):
+    import random
+
+    from paperlake.operators import tfidf as TF
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(23):
+        terms = sorted(rnd.sample(range(40), rnd.randint(1, 6)))
+        raw = [rnd.choice([0.5, 1.0, 2.0]) for _ in terms]
+        norm = math.sqrt(sum(w * w for w in raw))
+        rows.append((f"d{i:02d}", terms, [w / norm for w in raw]))
+    rows.append(("d90", [], []))                   # a paper without terms
+    rows.append(("d91", rows[0][1], rows[0][2]))   # an exact copy: a tie broken by id
+    df = spark.createDataFrame(rows, "id string, terms array<int>, weights array<double>")
+    vec = {i: dict(zip(t, w)) for i, t, w in rows}
+
+    def score(a, b):
+        return round(sum(w * vec[b].get(t, 0.0) for t, w in vec[a].items()), 6)
+
+    k = 4
+    want = {}
+    for a in vec:
+        ranked = sorted(((score(a, b), b) for b in vec if b != a), key=lambda t: (-t[0], t[1]))[:k]
+        want[a] = [(b, s) for s, b in ranked]
+    got = {}
+    result = TF.sparse_neighbours(df, k, query_block_rows=5, index_block_rows=4, chunk_rows=3)
+    for r in sorted(result.collect(), key=lambda r: (r["id"], r["rank"])):
+        got.setdefault(r["id"], []).append((r["neighbour_id"], r["score"]))
+    assert got == want
