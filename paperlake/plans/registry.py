@@ -71,6 +71,7 @@ def query_functions() -> dict:
         "resolve_poll_cutoffs": feed.resolve_poll_cutoffs,
         "select_new_feed_entries": feed.select_new_feed_entries,
         "live_feed_update": feed.live_feed_update,
+        "live_feed_stream": streams.live_feed_stream,
         "dedup_live_stream": streams.dedup_live_stream,
         "category_year_counts_stream": streams.category_year_counts_stream,
         "land_replay_topic": streams.land_replay_topic,

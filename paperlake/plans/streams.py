@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperlake.plans import feed
 from paperlake.plans.search import DEFAULT_ENCODER, build_paper_index
 from paperlake.session import scratch_path
+from paperlake.streaming import feed as FDS
 from paperlake.streaming import index as IX
 from paperlake.streaming import topic as TP
 from paperlake.tables import table_path
@@ -45,3 +47,14 @@ def land_replay_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages consumed and messages dropped as invalid by one landing of the replay topic."""
     run_dir = TP.land_topic(spark, table_path(root, "paper_messages"), scratch_path(spark, "landed-replay"))
     return TP.landing_counts(spark, run_dir)
+
+
+def live_feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The live feed update run as a stream over the landed pages.
+
+    Starts from the resolved cutoffs (saved marks, else corpus marks) and
+    keeps its own marks between micro-batches; over pages landed one poll
+    per batch it emits what the batch update emits.
+    """
+    initial = feed.resolve_poll_cutoffs(spark, root)
+    return FDS.feed_update_stream(spark, table_path(root, "feed_pages"), scratch_path(spark, "feed-stream"), initial)

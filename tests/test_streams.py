@@ -2,8 +2,10 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from paperlake.functions.encoders import HashingEncoder
 from paperlake.operators import trends as T
@@ -117,3 +119,39 @@ def test_live_index_upsert_and_provenance(spark, topic, tmp_path):
                    "2407.00003": ("Branching", "live"), "2301.00009": ("Untouched", "base")}
     log = IX.provenance_log(spark, work)
     assert sorted(r["id"] for r in log.collect()) == ["2407.00001", "2407.00002", "2407.00003"]
+
+
+def test_feed_stream_matches_batch_update_and_redelivery_adds_nothing(spark, data_root, tmp_path):
+    from paperlake.plans import feed
+    from paperlake.streaming import feed as FDS
+
+    root = os.path.join(data_root, "sf0.01")
+    pages = spark.read.parquet(os.path.join(root, "feed_pages.parquet"))
+    landing = str(tmp_path / "pages")
+    polls = sorted(r["d"] for r in pages.select(F.to_date("fetched_at").alias("d")).distinct().collect())
+    stamp = 1_700_000_000
+
+    def land(tag):
+        nonlocal stamp
+        for d in polls:
+            folder = str(tmp_path / "staging" / f"{tag}-{d}")
+            pages.filter(F.to_date("fetched_at") == F.lit(d)).coalesce(1).write.parquet(folder)
+            for name in os.listdir(folder):
+                stamp += 10
+                os.utime(os.path.join(folder, name), (stamp, stamp))
+            for name in os.listdir(folder):
+                if name.endswith(".parquet"):
+                    os.replace(os.path.join(folder, name), os.path.join(landing, f"{tag}-{d}-{name}"))
+
+    # Pages are written aside and moved in one file per poll, oldest first, as a lander would.
+    os.makedirs(landing)
+    land("first")
+    work = str(tmp_path / "feed-stream")
+    initial = feed.resolve_poll_cutoffs(spark, root)
+    streamed = FDS.feed_update_stream(spark, landing, work, initial, max_files_per_trigger=1)
+    batch = feed.live_feed_update(spark, root)
+    assert rows(streamed) == rows(batch)
+    assert streamed.count() > 0
+    land("again")
+    again = FDS.feed_update_stream(spark, landing, work, initial, max_files_per_trigger=1)
+    assert rows(again) == rows(streamed)
