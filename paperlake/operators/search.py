@@ -53,7 +53,23 @@ def semantic_search(query_vectors: DataFrame, index: DataFrame, k: int = 5, sinc
     """The k index papers nearest to each question: (query_id, rank, id, score).
 
     With ``since_col`` a question only sees papers submitted on or after its
-    bound; the bound applies before the cut, so k eligible papers always fill k rows.
+    bound; the bound applies before the cut, so k eligible papers always fill
+    k rows. Questions with a bound search only papers from the earliest
+    bound on, a filter on the index's year partitions and submission date,
+    so old partitions are never read for them.
     """
-    return knn_join(query_vectors, index, k, query_id="query_id", out_query="query_id", out_index="id",
-                    since_col=since_col, index_date_col="submitted" if since_col else None, **block_args)
+    def search(queries, papers, since):
+        return knn_join(queries, papers, k, query_id="query_id", out_query="query_id", out_index="id",
+                        since_col=since, index_date_col="submitted" if since else None, **block_args)
+
+    if not since_col:
+        return search(query_vectors, index, None)
+    bounded = query_vectors.filter(F.col(since_col).isNotNull())
+    unbounded = query_vectors.filter(F.col(since_col).isNull())
+    earliest = bounded.agg(F.min(since_col).alias("lo")).first()["lo"]
+    recent = index
+    if earliest is not None:
+        recent = index.filter(F.col("submitted") >= F.lit(earliest))
+        if "year" in index.columns:
+            recent = recent.filter(F.col("year") >= F.lit(earliest.year))
+    return search(bounded, recent, since_col).unionByName(search(unbounded, index, None))

@@ -39,3 +39,19 @@ def test_curation_reads_only_needed_columns(spark, root):
     columns = [c.split("#")[0] for c in re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1).split(",")]
     assert "submitter" not in columns and "id" in columns, columns
     assert not [n for n in PYTHON_NODES if n in plan], plan
+
+
+def test_date_bounded_search_prunes_old_partitions(spark, root):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from paperlake.operators import search as S
+    from paperlake.plans import search
+
+    index = search.build_paper_index(spark, root)
+    queries = (search.question_vectors(spark, root)
+               .withColumn("since", F.lit(dt.date(2023, 3, 1))))
+    plan = plan_text(S.semantic_search(queries, index, 5, since_col="since"))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "year" in line]
+    assert any("PartitionFilters: [isnotnull(year" in line and ">= 2023" in line for line in scans), scans
