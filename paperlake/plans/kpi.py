@@ -115,7 +115,8 @@ def kpi_report(spark: SparkSession, root: str, categories=None, out_dir: str | N
     selected = T.check_categories(categories)
     suffix = T.report_suffix(selected)
     out_dir = out_dir or scratch_path(spark, "kpi-report")
-    base = (T.kpi_papers(messages(spark, root))
+    # The selection is narrowed once, so all three reports see the same papers.
+    base = (T.kpi_papers(messages(spark, root), selected)
             .select("id", "year", "categories", "authors", "title", "abstract")
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
@@ -162,3 +163,15 @@ def backfill_citation_counts(spark: SparkSession, root: str, client, log_path: s
     pending = CI.pending_citation_ids(curated_papers(spark, root), log)
     appended = EN.backfill(pending, client, log_path, **fetch_args)
     return given.unionByName(appended)
+
+
+def kpi_report_subset(spark: SparkSession, root: str, categories=("math.CO", "math.OC"),
+                      out_dir: str | None = None) -> DataFrame:
+    """The three trend reports for a subset of the target categories, written under a
+    suffixed name (for example ``_CO_OC``) so the full report is kept beside it.
+
+    Every report sees only papers listed in a selected category, which is how
+    a shift of topics between fields shows (probability keywords fall when
+    only combinatorics and optimisation are selected).
+    """
+    return kpi_report(spark, root, categories=categories, out_dir=out_dir)

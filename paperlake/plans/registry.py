@@ -27,6 +27,7 @@ def query_functions() -> dict:
         "pending_citation_ids": kpi.pending_citation_ids,
         "author_name_variants": kpi.author_name_variants,
         "kpi_report": kpi.kpi_report,
+        "kpi_report_subset": kpi.kpi_report_subset,
         "latest_paper_vectors": evaluation.latest_paper_vectors,
         "nearest_neighbours": evaluation.nearest_neighbours,
         "relevant_ranks": evaluation.relevant_ranks,
@@ -77,6 +78,7 @@ def query_functions() -> dict:
         "land_replay_topic": streams.land_replay_topic,
         "land_replay_counts": streams.land_replay_counts,
         "consume_live_updates": streams.consume_live_updates,
+        "live_index_provenance": streams.live_index_provenance,
         "classify_questions": answers.classify_questions,
         "classify_fallback": answers.classify_fallback,
         "trend_lookup_for_questions": answers.trend_lookup_for_questions,

@@ -8,6 +8,7 @@ long-lived stream instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paperlake.plans import feed
 from paperlake.plans.search import DEFAULT_ENCODER, build_paper_index
@@ -58,3 +59,14 @@ def live_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     """
     initial = feed.resolve_poll_cutoffs(spark, root)
     return FDS.feed_update_stream(spark, table_path(root, "feed_pages"), scratch_path(spark, "feed-stream"), initial)
+
+
+def live_index_provenance(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) -> DataFrame:
+    """One row per live paper the index consumer embedded: id, message offset and time, title,
+    and the micro-batch that indexed it, so every live row in the index can be traced to its message."""
+    work_dir = scratch_path(spark, "live-consumer")
+    IX.consume_live(spark, table_path(root, "paper_messages"), work_dir, encoder)
+    log = IX.provenance_log(spark, work_dir)
+    if log is None:
+        return spark.createDataFrame([], "id string, seq bigint, ts timestamp, title string, indexed_batch int")
+    return log.select("id", "seq", "ts", "title", F.col("indexed_batch").cast("int").alias("indexed_batch"))
