@@ -55,6 +55,7 @@ def query_functions() -> dict:
         "expert_shortlist": experts.expert_shortlist,
         "expert_prompts": experts.expert_prompts,
         "find_experts": experts.find_experts,
+        "approximate_expert_search": experts.approximate_expert_search,
         "unpack_source_bundles": statements.unpack_source_bundles,
         "extract_theorem_blocks": statements.extract_theorem_blocks,
         "extract_bibitems": statements.extract_bibitems,
