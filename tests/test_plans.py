@@ -55,3 +55,14 @@ def test_date_bounded_search_prunes_old_partitions(spark, root):
     plan = plan_text(S.semantic_search(queries, index, 5, since_col="since"))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "year" in line]
     assert any("PartitionFilters: [isnotnull(year" in line and ">= 2023" in line for line in scans), scans
+
+
+def test_nearest_neighbour_merge_limits_before_the_shuffle(spark):
+    from paperlake.operators.knn import knn_join
+
+    q = spark.createDataFrame([(1, [1.0, 0.0])], "query_id bigint, embedding array<float>")
+    x = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "id string, embedding array<float>")
+    plan = plan_text(knn_join(q, x, 1))
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any(line.rstrip().endswith("Partial") for line in limits), plan
+    assert any(line.rstrip().endswith("Final") for line in limits), plan
