@@ -1,7 +1,5 @@
 """Batched lookups: retries, reply alignment, and reruns that ask only for what is pending."""
 
-import pytest
-
 from paperlake.operators import citations as CI
 from paperlake.operators import enrich as EN
 
