@@ -12,7 +12,7 @@ from paperlake.plans.curation import curated_papers
 from paperlake.plans.evaluation import materialize
 from paperlake.session import scratch_path
 from paperlake.sources import feeds as FS
-from paperlake.sources.messages import encode_messages
+from paperlake.sources.messages import topic_messages
 from paperlake.tables import read_table
 
 DEFAULT_POLL_DATE = dt.date(2024, 7, 1)
@@ -54,6 +54,25 @@ def resolve_poll_cutoffs(spark: SparkSession, root: str, as_of: dt.datetime = FD
                               as_of=as_of, since_hours=since_hours)
 
 
+def publish_live_messages(spark: SparkSession, emitted: DataFrame, topic_path: str, topic: str = "live") -> None:
+    """Append emitted feed rows to a topic landing as (seq, topic, ts, value) messages.
+
+    Messages go in poll and publication order; ``seq`` continues after the
+    largest offset already in the landing, so consumers that keep the first
+    copy per id see the order in which entries were published.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        last = spark.read.parquet(topic_path).agg(F.max("seq")).first()[0] or 0
+    except AnalysisException:
+        last = 0
+    ordered = emitted.orderBy("poll_date", "published", "id")
+    papers = (ordered.withColumn("submitted", F.to_date("published"))
+              .withColumn("update_date", F.date_format("update_date", "yyyy-MM-dd")))
+    topic_messages(papers, last + 1, topic).write.mode("append").parquet(topic_path)
+
+
 def _one_poll(spark: SparkSession, root: str, poll_date: dt.date, cutoffs: DataFrame):
     entries = FD.with_poll_date(FS.feed_entries(_parsed(spark, root))).filter(F.col("poll_date") == F.lit(poll_date))
     per_poll = cutoffs.select(F.lit(poll_date).alias("poll_date"), "category", "cutoff")
@@ -79,10 +98,8 @@ def deliver_poll(spark: SparkSession, root: str, topic_path: str, state_path: st
     losing them.
     """
     emitted, marks = _one_poll(spark, root, poll_date, resolve_poll_cutoffs(spark, root))
-    emitted = materialize(spark, emitted)
-    encode_messages(emitted.withColumn("submitted", F.to_date("published"))
-                    .withColumn("update_date", F.date_format("update_date", "yyyy-MM-dd"))) \
-        .write.mode("append").parquet(topic_path)
+    emitted = materialize(spark, emitted.withColumn("poll_date", F.lit(poll_date)))
+    publish_live_messages(spark, emitted, topic_path)
     marks.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(state_path)
     return emitted
 
@@ -95,9 +112,7 @@ def live_feed_update(spark: SparkSession, root: str, topic_path: str | None = No
     initial = resolve_poll_cutoffs(spark, root)
     cutoffs = materialize(spark, FD.poll_cutoffs(entries, initial))
     emitted = materialize(spark, FD.new_entries(entries, cutoffs))
-    messages = encode_messages(emitted.withColumn("submitted", F.to_date("published"))
-                               .withColumn("update_date", F.date_format("update_date", "yyyy-MM-dd")))
-    messages.write.mode("append").parquet(topic_path or scratch_path(spark, "live-topic"))
+    publish_live_messages(spark, emitted, topic_path or scratch_path(spark, "live-topic"))
     (FD.final_marks(cutoffs, initial).filter(F.col("high_water").isNotNull())
      .withColumn("saved_at", F.current_timestamp())
      .write.mode("append").parquet(state_path or scratch_path(spark, "poll-state")))

@@ -80,6 +80,7 @@ def query_functions() -> dict:
         "land_replay_counts": streams.land_replay_counts,
         "consume_live_updates": streams.consume_live_updates,
         "live_index_provenance": streams.live_index_provenance,
+        "live_update_run": streams.live_update_run,
         "classify_questions": answers.classify_questions,
         "classify_fallback": answers.classify_fallback,
         "trend_lookup_for_questions": answers.trend_lookup_for_questions,

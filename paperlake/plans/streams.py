@@ -70,3 +70,18 @@ def live_index_provenance(spark: SparkSession, root: str, encoder=DEFAULT_ENCODE
     if log is None:
         return spark.createDataFrame([], "id string, seq bigint, ts timestamp, title string, indexed_batch int")
     return log.select("id", "seq", "ts", "title", F.col("indexed_batch").cast("int").alias("indexed_batch"))
+
+
+def live_update_run(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) -> DataFrame:
+    """One scheduled live update: select new entries from every landed poll, publish them
+    to a live topic, then consume that topic into the search index.
+
+    Returns the index after the run; entries published by the poll are
+    searchable when it ends, and consuming the same topic again adds nothing.
+    """
+    topic_path = scratch_path(spark, "live-topic")
+    feed.live_feed_update(spark, root, topic_path=topic_path, state_path=scratch_path(spark, "poll-state"))
+    base = build_paper_index(spark, root, encoder)
+    work_dir = scratch_path(spark, "live-consumer")
+    IX.consume_live(spark, topic_path, work_dir, encoder)
+    return IX.current_index(spark, base, work_dir)

@@ -66,3 +66,14 @@ def encode_messages(papers: DataFrame) -> DataFrame:
         fields.append(c.cast("string").alias(name))
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return papers.select("id", F.encode(value, "UTF-8").alias("value"))
+
+
+def topic_messages(papers: DataFrame, first_seq: int, topic: str) -> DataFrame:
+    """Papers as topic rows (seq, topic, ts, value), offsets from ``first_seq`` on in row order.
+
+    Offsets are increasing in the order of ``papers`` (sort it first) but not
+    necessarily contiguous; ``ts`` is the append time.
+    """
+    return encode_messages(papers).select(
+        (F.lit(first_seq) + F.monotonically_increasing_id()).alias("seq"), F.lit(topic).alias("topic"),
+        F.current_timestamp().alias("ts"), "value")

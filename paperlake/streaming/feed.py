@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paperlake.operators import feed as FD
 from paperlake.sources import feeds as FS
-from paperlake.sources.messages import encode_messages
+from paperlake.sources.messages import topic_messages
 from paperlake.streaming.topic import _batches, _write_batch, read_topic_stream, run_available
 
 CUTOFF_SCHEMA = "category string, cutoff timestamp"
@@ -55,9 +55,12 @@ class PollBatch:
             cutoffs = FD.poll_cutoffs(entries, initial).persist()
             emitted = FD.new_entries(entries, cutoffs).select("poll_date", *FD.ENTRY_COLUMNS).persist()
             _write_batch(emitted, self.emitted, batch_id)
-            messages = encode_messages(emitted.withColumn("submitted", F.to_date("published"))
-                                       .withColumn("update_date", F.date_format("update_date", "yyyy-MM-dd")))
-            _write_batch(messages, self.topic, batch_id)
+            published = _batches(spark, self.topic, exclude=batch_id)
+            last = (published.agg(F.max("seq")).first()[0] if published is not None else None) or 0
+            papers = (emitted.orderBy("poll_date", "published", "id")
+                      .withColumn("submitted", F.to_date("published"))
+                      .withColumn("update_date", F.date_format("update_date", "yyyy-MM-dd")))
+            _write_batch(topic_messages(papers, last + 1, "live"), self.topic, batch_id)
             # Marks last: a failure before this point re-emits instead of losing entries.
             marks = (FD.final_marks(cutoffs, initial).filter(F.col("high_water").isNotNull())
                      .withColumn("saved_at", F.current_timestamp()))

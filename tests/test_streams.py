@@ -155,3 +155,24 @@ def test_feed_stream_matches_batch_update_and_redelivery_adds_nothing(spark, dat
     land("again")
     again = FDS.feed_update_stream(spark, landing, work, initial, max_files_per_trigger=1)
     assert rows(again) == rows(streamed)
+
+
+def test_published_feed_entries_reach_the_index(spark, data_root, tmp_path):
+    from paperlake.plans import feed
+    from paperlake.plans.search import build_paper_index
+
+    root = os.path.join(data_root, "sf0.01")
+    topic = str(tmp_path / "live-topic")
+    emitted = feed.live_feed_update(spark, root, topic_path=topic, state_path=str(tmp_path / "state"))
+    published = spark.read.parquet(topic)
+    assert published.columns == ["seq", "topic", "ts", "value"]
+    assert published.count() == emitted.count() and published.select("seq").distinct().count() == emitted.count()
+    work = str(tmp_path / "consumer")
+    encoder = HashingEncoder(16)
+    IX.consume_live(spark, topic, work, encoder)
+    index = IX.current_index(spark, build_paper_index(spark, root, encoder), work)
+    live = {r["id"] for r in index.filter(F.col("origin") == "live").collect()}
+    assert live == {r["id"] for r in emitted.collect()}
+    IX.consume_live(spark, topic, work, encoder)
+    assert rows(IX.current_index(spark, build_paper_index(spark, root, encoder), work).drop("embedding")) == \
+        rows(index.drop("embedding"))
