@@ -22,9 +22,15 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return materialize(spark, FS.parse_pages(read_table(spark, root, "feed_pages")))
 
 
-def parse_feed_pages(spark: SparkSession, root: str) -> DataFrame:
-    """One paper row per entry of every well-formed landed page."""
-    return FS.feed_entries(_parsed(spark, root)).drop("entry_no")
+def parse_feed_pages(spark: SparkSession, root: str, counts_path: str | None = None) -> DataFrame:
+    """One paper row per entry of every well-formed landed page.
+
+    The pages rejected as broken and the entries dropped for a missing id or
+    published time are counted and written to ``counts_path``.
+    """
+    parsed = _parsed(spark, root)
+    FS.parse_counts(parsed).write.mode("overwrite").parquet(counts_path or scratch_path(spark, "feed-parse-counts"))
+    return FS.feed_entries(parsed).drop("entry_no")
 
 
 def feed_parse_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -83,10 +89,16 @@ def _one_poll(spark: SparkSession, root: str, poll_date: dt.date, cutoffs: DataF
     return emitted, marks
 
 
-def select_new_feed_entries(spark: SparkSession, root: str, poll_date: dt.date = DEFAULT_POLL_DATE) -> DataFrame:
-    """Entries of one poll published after their category's cutoff, merged per id."""
-    emitted, _ = _one_poll(spark, root, poll_date, resolve_poll_cutoffs(spark, root))
-    return emitted
+def select_new_feed_entries(spark: SparkSession, root: str, poll_date: dt.date = DEFAULT_POLL_DATE,
+                            topic_path: str | None = None, state_path: str | None = None) -> DataFrame:
+    """Entries of one poll published after their category's cutoff, merged per id.
+
+    The entries are delivered to the live topic first and the new marks are
+    saved to the poll state only afterwards (see :func:`deliver_poll`).
+    """
+    emitted = deliver_poll(spark, root, topic_path or scratch_path(spark, "live-topic"),
+                           state_path or scratch_path(spark, "poll-state"), poll_date)
+    return emitted.drop("poll_date")
 
 
 def deliver_poll(spark: SparkSession, root: str, topic_path: str, state_path: str,
@@ -105,26 +117,31 @@ def deliver_poll(spark: SparkSession, root: str, topic_path: str, state_path: st
 
 
 def live_feed_update(spark: SparkSession, root: str, topic_path: str | None = None,
-                     state_path: str | None = None) -> DataFrame:
+                     state_path: str | None = None, counts_path: str | None = None) -> DataFrame:
     """Every landed poll in time order: new entries per poll, published as messages,
-    with the final marks appended to the poll state afterwards."""
+    with the final marks appended to the poll state afterwards and the entries
+    fetched and emitted per poll and category written to ``counts_path``."""
     entries = materialize(spark, FD.with_poll_date(FS.feed_entries(_parsed(spark, root))))
     initial = resolve_poll_cutoffs(spark, root)
     cutoffs = materialize(spark, FD.poll_cutoffs(entries, initial))
     emitted = materialize(spark, FD.new_entries(entries, cutoffs))
     publish_live_messages(spark, emitted, topic_path or scratch_path(spark, "live-topic"))
+    _feed_counts(entries, emitted).write.mode("overwrite").parquet(counts_path or scratch_path(spark, "feed-counts"))
     (FD.final_marks(cutoffs, initial).filter(F.col("high_water").isNotNull())
      .withColumn("saved_at", F.current_timestamp())
      .write.mode("append").parquet(state_path or scratch_path(spark, "poll-state")))
     return emitted.select("poll_date", *FD.ENTRY_COLUMNS)
 
 
+def _feed_counts(entries: DataFrame, emitted: DataFrame) -> DataFrame:
+    fetched = entries.groupBy("poll_date", "category").agg(F.count(F.lit(1)).alias("fetched"))
+    sent = emitted.groupBy("poll_date", "category").agg(F.count(F.lit(1)).alias("emitted"))
+    return (fetched.join(sent, ["poll_date", "category"], "left")
+            .select("poll_date", "category", "fetched", F.coalesce("emitted", F.lit(0)).alias("emitted")))
+
+
 def live_feed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Entries fetched and emitted per poll and category."""
     entries = FD.with_poll_date(FS.feed_entries(_parsed(spark, root)))
     cutoffs = FD.poll_cutoffs(entries, resolve_poll_cutoffs(spark, root))
-    fetched = entries.groupBy("poll_date", "category").agg(F.count(F.lit(1)).alias("fetched"))
-    emitted = (FD.new_entries(entries, cutoffs).groupBy("poll_date", "category")
-               .agg(F.count(F.lit(1)).alias("emitted")))
-    return (fetched.join(emitted, ["poll_date", "category"], "left")
-            .select("poll_date", "category", "fetched", F.coalesce("emitted", F.lit(0)).alias("emitted")))
+    return _feed_counts(entries, FD.new_entries(entries, cutoffs))

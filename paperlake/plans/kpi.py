@@ -15,7 +15,7 @@ from paperlake.plans.curation import curated_papers, raw_papers
 from paperlake.schemas import TARGET_CATEGORIES
 from paperlake.session import scratch_path
 from paperlake.sources import messages as M
-from paperlake.sources.reports import write_report
+from paperlake.sources.reports import read_report, write_report
 from paperlake.tables import read_table
 
 
@@ -27,8 +27,14 @@ def lookups(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "citation_lookups")
 
 
-def decode_paper_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every message decoded to paper fields, invalid values flagged."""
+def decode_paper_messages(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every message decoded to paper fields, invalid values flagged.
+
+    Invalid messages are also written, with their raw bytes, to a quarantine
+    table (``quarantine_path``), so no bad value is lost.
+    """
+    M.quarantine(messages(spark, root)).write.mode("overwrite").parquet(
+        quarantine_path or scratch_path(spark, "message-quarantine"))
     return M.decode_messages(messages(spark, root))
 
 
@@ -61,9 +67,19 @@ def analysis_columns(spark: SparkSession, root: str) -> DataFrame:
     return T.analysis_columns(kpi_papers(spark, root))
 
 
-def category_year_counts(spark: SparkSession, root: str, categories=None) -> DataFrame:
-    """Papers per target category and year."""
-    return T.category_year_counts(kpi_papers(spark, root), categories)
+def category_year_counts(spark: SparkSession, root: str, categories=None, out_dir: str | None = None) -> DataFrame:
+    """Papers per target category and year, written as one CSV report with a header.
+
+    A category subset narrows the paper selection and suffixes the report
+    name (``_CO_OC``), so the full report is kept beside it. Returns the
+    report as written.
+    """
+    selected = T.check_categories(categories)
+    suffix = T.report_suffix(selected)
+    out_dir = out_dir or scratch_path(spark, "category-year-report")
+    counts = T.category_year_counts(T.kpi_papers(messages(spark, root), selected), selected)
+    write_report(counts, out_dir, "category_year_counts", suffix, ["category", "year"])
+    return read_report(spark, out_dir, "category_year_counts", suffix, "category string, year int, count bigint")
 
 
 def top_authors(spark: SparkSession, root: str, n: int = 20) -> DataFrame:

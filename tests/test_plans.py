@@ -28,13 +28,13 @@ def test_keyword_trends_has_no_python_stage_and_one_scan_per_table(spark, root):
 
 
 def test_topic_filter_reaches_the_scan(spark, root):
-    plan = plan_text(kpi.category_year_counts(spark, root))
+    plan = plan_text(kpi.kpi_papers(spark, root))
     scan = [line for line in plan.splitlines() if "paper_messages.parquet" in line][0]
     assert "EqualTo(topic,replay)" in scan, scan
 
 
 def test_curation_reads_only_needed_columns(spark, root):
-    plan = plan_text(curation.curate_recent_papers(spark, root))
+    plan = plan_text(curation.curated_papers(spark, root))
     scan = [line for line in plan.splitlines() if "raw_papers.parquet" in line][0]
     columns = [c.split("#")[0] for c in re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1).split(",")]
     assert "submitter" not in columns and "id" in columns, columns
