@@ -8,6 +8,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Bytes per Arrow batch handed to a Python stage (Spark's default, stated
+# explicitly): source archives and vectors are large rows, so batches are cut
+# by size as well as by row count.
+ARROW_BATCH_BYTES = str(64 * 1024 * 1024)
+
 # Settings every job assumes: UTC wall clock for date arithmetic, adaptive
 # execution for runtime coalescing and skew splitting, Arrow for Python stages.
 SESSION_DEFAULTS = {
@@ -16,6 +21,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": ARROW_BATCH_BYTES,
 }
 
 
