@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 
 def round6(a: np.ndarray) -> np.ndarray:
@@ -36,3 +37,13 @@ def top_k_rows(scores: np.ndarray, k: int) -> list[np.ndarray]:
         order = np.lexsort((cand, -row[cand]))[:kk]
         out.append(cand[order])
     return out
+
+
+_EMPTY_DTYPES = {"string": object, "bigint": "int64", "int": "int32", "double": "float64", "float": "float32"}
+
+
+def empty_frame(schema) -> pd.DataFrame:
+    """A zero-row pandas frame whose columns have the dtypes of a Spark struct schema,
+    for kernels that have nothing to return for a group."""
+    return pd.DataFrame({f.name: pd.Series([], dtype=_EMPTY_DTYPES.get(f.dataType.simpleString(), object))
+                         for f in schema.fields})

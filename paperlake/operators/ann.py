@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructField, StructType
 
-from paperlake.functions.vectors import round6, stack, top_k_rows
+from paperlake.functions.vectors import empty_frame, round6, stack, top_k_rows
 from paperlake.operators.knn import SCORE_CHUNK_ROWS
 from paperlake.session import checkpointed
 
@@ -168,7 +168,7 @@ def ann_join(queries: DataFrame, index: DataFrame, k: int, *, num_candidates: in
 
     def kernel(qdf: pd.DataFrame, xdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or xdf.empty:
-            return pd.DataFrame({"_q": [], "_x": [], "score": []})
+            return empty_frame(schema)
         xdf = xdf.sort_values("_x", kind="stable").reset_index(drop=True)
         xt = stack(xdf["_xv"]).T
         x_ids = xdf["_x"].to_numpy()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from paperlake.functions.vectors import round6, stack, top_k_rows
+from paperlake.functions.vectors import empty_frame, round6, stack, top_k_rows
 
 _NO_DAY = np.iinfo(np.int64).min
 # Query rows scored at once inside a task: bounds the score matrix to
@@ -77,7 +77,7 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "q
 
     def kernel(qdf: pd.DataFrame, xdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or xdf.empty:
-            return pd.DataFrame({"_q": [], "_x": [], "score": []})
+            return empty_frame(schema)
         xdf = xdf.sort_values(index_id, kind="stable").reset_index(drop=True)
         xt = stack(xdf[index_vec]).T
         x_ids = xdf[index_id].to_numpy()
@@ -124,7 +124,7 @@ def ranks_of_own(queries: DataFrame, index: DataFrame, own: DataFrame, *, key: s
 
     def kernel(qdf: pd.DataFrame, xdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty:
-            return pd.DataFrame({"_q": [], "ahead": []})
+            return empty_frame(schema)
         if xdf.empty:
             return pd.DataFrame({"_q": qdf[key].to_numpy(), "ahead": np.zeros(len(qdf), dtype=np.int64)})
         xt = stack(xdf[vec]).T

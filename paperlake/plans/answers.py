@@ -15,7 +15,7 @@ from paperlake.operators import statements as ST
 from paperlake.operators.trends import DEFAULT_KEYWORDS
 from paperlake.plans import kpi
 from paperlake.plans.evaluation import materialize
-from paperlake.plans.search import DEFAULT_ENCODER, build_paper_index, questions
+from paperlake.plans.search import DEFAULT_ENCODER, build_paper_index, nearest_papers, questions
 from paperlake.session import scratch_path
 from paperlake.sources.bundles import unpack_bundles
 from paperlake.tables import read_table
@@ -40,23 +40,37 @@ def trend_lookup_for_questions(spark: SparkSession, root: str) -> DataFrame:
     return Q.trend_lookup(trend_qs, kpi.keyword_trends(spark, root), DEFAULT_KEYWORDS)
 
 
-def _answer_prompts(spark: SparkSession, qs: DataFrame, index: DataFrame, encoder) -> DataFrame:
+def _answer_prompts(spark: SparkSession, qs: DataFrame, index: DataFrame, encoder,
+                    num_candidates: int | None = None) -> DataFrame:
     vectors = materialize(spark, S.question_vectors(qs, encoder))
-    hits = S.semantic_search(vectors, index, SOURCES_PER_ANSWER, since_col="since")
+    hits = nearest_papers(vectors, index, SOURCES_PER_ANSWER, num_candidates, since_col="since")
     return P.answer_prompts(hits, index, qs)
 
 
-def answer_prompts(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) -> DataFrame:
-    """One grounded prompt per question from its five nearest eligible papers."""
+def answer_prompts(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER,
+                   num_candidates: int | None = None) -> DataFrame:
+    """One grounded prompt per question from its five nearest eligible papers.
+
+    ``num_candidates`` (max(100, 20k) in the original search) makes the search
+    of questions without a date bound approximate.
+    """
     index = build_paper_index(spark, root, encoder)
     qs = questions(spark, root).select("query_id", "question", "since")
-    return _answer_prompts(spark, qs, index, encoder)
+    return _answer_prompts(spark, qs, index, encoder, num_candidates)
+
 
+def answer_questions(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, model=None,
+                     answers_path: str | None = None, num_candidates: int | None = None) -> DataFrame:
+    """Grounded answers: five sources per question, a prompt, and the model's reply.
 
-def answer_questions(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, model=None) -> DataFrame:
-    """Grounded answers: five sources per question, a prompt, and the model's reply."""
-    prompts = answer_prompts(spark, root, encoder)
-    return prompts.select("query_id", "source_ids", generate("prompt", model or TemplateModel()).alias("answer"))
+    The answers are written once to ``answers_path`` and returned as stored,
+    so later actions never call the model again.
+    """
+    prompts = answer_prompts(spark, root, encoder, num_candidates)
+    answers = prompts.select("query_id", "source_ids", generate("prompt", model or TemplateModel()).alias("answer"))
+    path = answers_path or scratch_path(spark, "answers")
+    answers.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def answer_mixed(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, model=None,

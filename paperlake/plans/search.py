@@ -57,13 +57,18 @@ def nearest_papers(query_vectors: DataFrame, index: DataFrame, k: int, num_candi
     """Top-k papers per question: exact by default, or approximate within a candidate budget.
 
     The exact search defines the result; with ``num_candidates`` only the
-    index cells nearest each question are scored (scores stay exact). A
-    per-question date bound always uses the exact search, where the bound
-    applies before the cut.
+    index cells nearest each question are scored (scores stay exact).
+    Questions with a date bound always use the exact search over the papers
+    from their bound on, where the bound applies before the cut.
     """
-    if num_candidates is None or since_col is not None:
+    if num_candidates is None:
         return S.semantic_search(query_vectors, index, k, since_col=since_col)
-    return ANN.ann_join(query_vectors, index.select("id", "embedding"), k, num_candidates=num_candidates)
+    if since_col is None:
+        return ANN.ann_join(query_vectors, index.select("id", "embedding"), k, num_candidates=num_candidates)
+    bounded = query_vectors.filter(F.col(since_col).isNotNull())
+    unbounded = query_vectors.filter(F.col(since_col).isNull()).drop(since_col)
+    return (S.semantic_search(bounded, index, k, since_col=since_col)
+            .unionByName(ANN.ann_join(unbounded, index.select("id", "embedding"), k, num_candidates=num_candidates)))
 
 
 def hits_with_papers(hits: DataFrame, index: DataFrame) -> DataFrame:

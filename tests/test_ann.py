@@ -132,3 +132,33 @@ def test_pipelines_search_every_cell_like_exact(spark, data_root):
     assert budget.count() == exact.count()
     run = statements.StatementSearch(spark, root, num_candidates=10 ** 9)
     assert sorted(run.hits.collect()) == sorted(statements.StatementSearch(spark, root).hits.collect())
+
+
+def test_budgeted_answers_search_bounded_questions_exactly(spark, data_root):
+    import os
+
+    from paperlake.plans import answers
+
+    root = os.path.join(data_root, "odd")
+    exact = answers.answer_prompts(spark, root).select("query_id", "source_ids")
+    full = answers.answer_prompts(spark, root, num_candidates=10 ** 9).select("query_id", "source_ids")
+    assert sorted(exact.collect()) == sorted(full.collect())
+
+
+def test_empty_query_sides_give_empty_results(spark, vectors):
+    import datetime as dt
+
+    from paperlake.operators import search as S
+    from paperlake.operators.knn import knn_join
+
+    _, dfx, _, _ = vectors
+    none = spark.createDataFrame([], "query_id string, embedding array<float>")
+    assert knn_join(none, dfx, 3).count() == 0
+    assert ANN.ann_join(none, dfx, 3, num_candidates=50).count() == 0
+    index = dfx.filter("embedding is not null").withColumn("submitted", F.lit(dt.date(2024, 1, 1))) \
+        .withColumn("year", F.lit(2024))
+    q = spark.createDataFrame([("q1", [1.0] + [0.0] * 15)], "query_id string, embedding array<float>")
+    all_bounded = q.withColumn("since", F.lit(dt.date(2023, 1, 1)))
+    none_bounded = q.withColumn("since", F.lit(None).cast("date"))
+    assert S.semantic_search(all_bounded, index, 3, since_col="since").count() == 3
+    assert S.semantic_search(none_bounded, index, 3, since_col="since").count() == 3
