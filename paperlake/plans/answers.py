@@ -28,9 +28,16 @@ def classify_questions(spark: SparkSession, root: str) -> DataFrame:
     return Q.classify_questions(questions(spark, root))
 
 
-def classify_fallback(spark: SparkSession, root: str, model=None) -> DataFrame:
-    """Routes by rules, with only unlabelled questions sent to the passed-in model."""
-    return Q.classify_with_fallback(questions(spark, root), model or KeywordRouterModel())
+def classify_fallback(spark: SparkSession, root: str, model=None, routes_path: str | None = None) -> DataFrame:
+    """Routes by rules, with only unlabelled questions sent to the passed-in model.
+
+    The routes are written once to ``routes_path`` and returned as stored, so
+    the model is asked once per question however often the result is read.
+    """
+    routes = Q.classify_with_fallback(questions(spark, root), model or KeywordRouterModel())
+    path = routes_path or scratch_path(spark, "question-routes")
+    routes.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def trend_lookup_for_questions(spark: SparkSession, root: str) -> DataFrame:
