@@ -25,6 +25,23 @@ SESSION_DEFAULTS = {
 }
 
 
+def scaled_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                    min_partitions: int = 200, max_partitions: int = 500_000) -> dict:
+    """Shuffle and scan sizing for an input of ``input_bytes``.
+
+    The initial shuffle gets about one partition per ``partition_bytes`` of
+    input (adaptive execution then coalesces small ones and splits skewed
+    ones toward the same advisory size), and scans read files in splits of
+    that size, so no task's share outgrows executor memory as the corpus grows.
+    """
+    partitions = max(min_partitions, min(max_partitions, -(-int(input_bytes) // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "paperlake",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the settings above; ``extra`` overrides or adds settings."""

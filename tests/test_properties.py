@@ -77,3 +77,15 @@ def test_author_name_variants_merge_spellings(spark):
     got = {r["name"]: (r["spellings"], r["papers"]) for r in T.author_name_variants(raw).collect()}
     assert got == {"S. Klavžar": (["S. Klav\\v{z}ar", "S. Klavžar"], 3), "B. Brown": (["B. Brown"], 1),
                    "C. Chen": (["C. Chen"], 1)}
+
+
+def test_scaled_settings_follow_input_size():
+    from paperlake.session import scaled_settings
+
+    small = scaled_settings(10 * 2 ** 20)
+    large = scaled_settings(100 * 2 ** 40)
+    huge = scaled_settings(10 * 2 ** 50)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert large["spark.sql.shuffle.partitions"] == str(100 * 2 ** 40 // (256 * 2 ** 20))
+    assert huge["spark.sql.shuffle.partitions"] == "500000"
+    assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 2 ** 20)
