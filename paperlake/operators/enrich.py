@@ -51,20 +51,27 @@ def lookup_with_retry(client, keys: list[str], max_tries: int = 5, wait_s: float
 
 
 def fetch_in_batches(keys: DataFrame, client, *, key: str = "id", batch_size: int = 500, concurrency: int = 4,
-                     max_tries: int = 5, wait_s: float = 5.0, sleep=time.sleep, now=_utc_now) -> DataFrame:
+                     max_tries: int = 5, wait_s: float = 5.0, pause_s: float = 3.0, sleep=time.sleep,
+                     now=_utc_now) -> DataFrame:
     """One reply row per key: (id, citation_count, status, fetched_at).
 
     status is 'ok' with a count, 'not_found' for a key the service does not
     know, or 'failed' (null count) when the batch could not be fetched.
     ``client`` needs ``lookup(list[str]) -> list[int | None]`` and must be
-    picklable; ``concurrency`` is the number of tasks calling it at once.
+    picklable; ``concurrency`` is the number of tasks calling it at once, and
+    each task pauses ``pause_s`` between its batches, so the service sees at
+    most ``concurrency / pause_s`` batches per second.
     """
 
     def run(batches):
+        sent = 0
         for pdf in batches:
             ids = pdf[key].tolist()
             for start in range(0, len(ids), batch_size):
                 chunk = ids[start:start + batch_size]
+                if sent and pause_s > 0:
+                    sleep(pause_s)
+                sent += 1
                 replies = lookup_with_retry(client, chunk, max_tries, wait_s, sleep)
                 stamp = now()
                 if replies is None:

@@ -60,3 +60,20 @@ def test_replies_and_rerun(spark, tmp_path):
     assert log2.count() == 10
     done = CI.pending_citation_ids(papers, given.unionByName(log2))
     assert done.count() == 0
+
+
+class ClockService:
+    """A made-up service for the test that answers every key with the call time in milliseconds."""
+
+    def lookup(self, keys):
+        import time
+
+        return [int(time.time() * 1000)] * len(keys)
+
+
+def test_tasks_pause_between_batches(spark):
+    keys = spark.createDataFrame([(f"2401.{i:05d}",) for i in range(7)], "id string")
+    replies = EN.fetch_in_batches(keys, ClockService(), batch_size=3, concurrency=1, pause_s=0.3)
+    calls = sorted({r["citation_count"] for r in replies.collect()})
+    assert len(calls) == 3
+    assert all(later - earlier >= 300 for earlier, later in zip(calls, calls[1:]))
