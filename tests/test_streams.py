@@ -176,3 +176,49 @@ def test_published_feed_entries_reach_the_index(spark, data_root, tmp_path):
     IX.consume_live(spark, topic, work, encoder)
     assert rows(IX.current_index(spark, build_paper_index(spark, root, encoder), work).drop("embedding")) == \
         rows(index.drop("embedding"))
+
+
+class FakeState:
+    """A stand-in for Spark's group state, holding one tuple."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_marks_advance_poll_by_poll_within_a_batch():
+    import pandas as pd
+
+    from paperlake.streaming.feed import advance_marks
+
+    t = pd.Timestamp
+    # Made-up entries of two polls of one category, arriving in one micro-batch.
+    entries = pd.DataFrame({
+        "category": ["math.PR"] * 4, "poll_date": [dt.date(2024, 7, 8)] * 2 + [dt.date(2024, 7, 1)] * 2,
+        "id": ["c", "d", "a", "b"], "published": [t("2024-07-07 12:00"), t("2024-07-05"), t("2024-07-01 09:00"),
+                                                   t("2024-06-30")],
+        "cutoff": [t("2024-06-30 12:00")] * 4, "page_id": [2, 2, 1, 1], "entry_no": [0, 1, 0, 1]})
+    state = FakeState()
+    out = next(advance_marks(("math.PR",), iter([entries]), state))
+    # Poll of 07-01 against the initial cutoff emits a; its mark (07-01 09:00) then lets c and d through.
+    assert sorted(out.loc[out["kind"] == "entry", "id"]) == ["a", "c", "d"]
+    assert state.get[0] == dt.datetime(2024, 7, 7, 12)
+    # A later batch starts from the saved mark, not from the initial cutoff.
+    later = entries.assign(poll_date=dt.date(2024, 7, 15), id=["e", "f", "g", "h"])
+    out = next(advance_marks(("math.PR",), iter([later]), state))
+    assert list(out.loc[out["kind"] == "entry", "id"]) == []
+    # Without any cutoff the first poll emits nothing but records a mark, which the next poll uses.
+    fresh = FakeState()
+    out = next(advance_marks(("math.ST",), iter([entries.assign(cutoff=pd.NaT)]), fresh))
+    assert sorted(out.loc[out["kind"] == "entry", "id"]) == ["c", "d"]
+    assert fresh.get[0] == dt.datetime(2024, 7, 7, 12)
