@@ -66,7 +66,9 @@ def query_functions() -> dict:
         "citation_hop": statements.citation_hop,
         "statement_prompts": statements.statement_prompts,
         "find_statements": statements.find_statements,
+        "approximate_statement_search": statements.approximate_statement_search,
         "parse_feed_pages": feed.parse_feed_pages,
+        "feed_parse_counts": feed.feed_parse_counts,
         "merge_category_feeds": feed.merge_category_feeds,
         "read_poll_marks": feed.read_poll_marks,
         "category_high_water_marks": feed.category_high_water_marks,
