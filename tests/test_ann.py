@@ -162,3 +162,12 @@ def test_empty_query_sides_give_empty_results(spark, vectors):
     none_bounded = q.withColumn("since", F.lit(None).cast("date"))
     assert S.semantic_search(all_bounded, index, 3, since_col="since").count() == 3
     assert S.semantic_search(none_bounded, index, 3, since_col="since").count() == 3
+
+
+def test_exact_search_ignores_partitioning(spark, vectors):
+    from paperlake.operators.knn import knn_join
+
+    dfq, dfx, _, _ = vectors
+    one = as_lists(knn_join(dfq.repartition(1), dfx.repartition(1), 4, query_block_rows=16, index_block_rows=64))
+    many = as_lists(knn_join(dfq.repartition(7), dfx.repartition(5), 4, query_block_rows=16, index_block_rows=64))
+    assert one == many
