@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.llm import byte_bpe, exact_dedup, quality_model, shingle_join, source_mix, token_files, url_rules, vector_blocks
+from paperlake.llm import byte_bpe, exact_dedup, katz_model, quality_model, shingle_join, source_mix, token_files, url_rules, vector_blocks
 from paperlake.session import scratch_path
 
 # A score from which on a document is good enough.
@@ -75,6 +75,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return vector_blocks.nearest_vectors(vectors.where("vec_id % 20 = 0"), vectors, 20)
 
 
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores all documents with a language model learned from six of seven folds: doc_id, held_out, token counts, base_score, score."""
+    docs = _table(spark, folder, "documents")
+    return katz_model.score_documents(docs.select("doc_id", "text", (F.coalesce(fold(F.col("doc_id"), 7), F.lit(0)) != 2).alias("learn")))
+
+
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Judges the address of every page: page_id, host, path, rule, verdict, strict_hits, soft_hits."""
     return url_rules.judge_urls(_table(spark, folder, "pages"))
