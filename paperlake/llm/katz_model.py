@@ -137,7 +137,8 @@ def _deal(places: int, common: np.ndarray):
             docs = np.repeat(np.arange(len(learn), dtype=np.uint32) * 2 + learn, np.diff(first))
             often = _place_in(common, words) < len(common)
             spread = np.where(often, mixed(words ^ before * _SPREAD), words)
-            place = ((spread >> np.uint64(32)) % np.uint64(places)).astype(np.int64)
+            place = _narrow((spread >> np.uint64(32)) % np.uint64(places))
+            del spread, often
             order = np.argsort(place, kind="stable")
             cuts = np.searchsorted(place[order], np.arange(places + 1))
             for i in np.flatnonzero(np.diff(cuts)).tolist():

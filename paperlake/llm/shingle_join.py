@@ -77,7 +77,7 @@ def _deal(places: int, percent: int, words: int):
             prefix = np.where(unnamed, 0, n - least_overlap(n, percent) + spare(n))
             tokens = spread[_ranges(first[:-1], prefix)]
             docs = np.repeat(np.arange(len(n), dtype=np.uint32), prefix)
-            bucket = ((tokens >> np.uint64(32)) % np.uint64(places)).astype(np.int64)
+            bucket = ((tokens >> np.uint64(32)) % np.uint64(places)).astype(np.min_scalar_type(places))
             order = np.argsort(bucket, kind="stable")
             tokens, docs, cuts = tokens[order].astype(np.uint32), docs[order], np.searchsorted(bucket[order], np.arange(places + 1))
             rows = [(places + chunk, chunk, b"", b"", about.tobytes(), b"")]
