@@ -15,12 +15,12 @@ def _col(c) -> Column:
 def parse_rfc2822(c) -> Column:
     """RFC 2822 time such as 'Tue, 2 Jan 2024 10:00:00 GMT' to a UTC timestamp.
 
-    The weekday is optional; the zone may be GMT, UT, UTC or a numeric offset
+    The weekday and the seconds are optional; the zone may be GMT, UT, UTC or a numeric offset
     such as -0500, which is converted to UTC. Anything else gives null.
     """
     s = F.regexp_replace(_col(c), r"^\s*[A-Za-z]+,\s*", "")
     s = F.regexp_replace(s, r"\s+(GMT|UTC|UT|Z)\s*$", " +0000")
-    return F.try_to_timestamp(F.trim(s), F.lit("d MMM yyyy HH:mm:ss Z"))
+    return F.coalesce(*[F.try_to_timestamp(F.trim(s), F.lit(f"d MMM yyyy {clock} Z")) for clock in ("HH:mm:ss", "HH:mm")])
 
 
 def parse_ymd(c) -> Column:

@@ -38,6 +38,8 @@ _WORD_ACCENT_RE = re.compile(r"\\([uHvck])(?:\s*\{\s*([^\W\d_])\s*\}|\s+([^\W\d_
 
 def _accent(match: re.Match) -> str:
     letter = match.group(2) or match.group(3)
+    # The dotless i only makes room for an accent.
+    letter = "i" if letter == LETTERS["i"] else letter
     return letter + ACCENTS[match.group(1)]
 
 

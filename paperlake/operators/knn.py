@@ -23,7 +23,6 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from paperlake.functions.vectors import empty_frame, round6, stack, top_k_rows
 
-_NO_DAY = np.iinfo(np.int64).min
 # Query rows scored at once inside a task: bounds the score matrix to
 # SCORE_CHUNK_ROWS x index block rows doubles (64 MB for 8192-row blocks).
 SCORE_CHUNK_ROWS = 1024
@@ -43,13 +42,6 @@ def pair_blocks(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     return lhs.groupBy("_lb", "_rb"), rhs.groupBy("_lb", "_rb")
 
 
-def _days(series: pd.Series) -> np.ndarray:
-    values = pd.to_datetime(series, errors="coerce")
-    out = values.values.astype("datetime64[D]").astype(np.int64)
-    out[values.isna().values] = _NO_DAY
-    return out
-
-
 def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "query_id",
              query_vec: str = "embedding", index_id: str = "id", index_vec: str = "embedding",
              out_query: str | None = None, out_index: str = "id", exclude_self: bool = False,
@@ -64,10 +56,12 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "q
     query's bound are eligible, before the cut to k.
     """
     out_query = out_query or query_id
-    q_cols = [query_id, query_vec] + ([since_col] if since_col else [])
-    x_cols = [index_id, index_vec] + ([index_date_col] if index_date_col else [])
-    q = queries.select(*q_cols).filter(F.col(query_vec).isNotNull())
-    x = index.select(*x_cols).filter(F.col(index_vec).isNotNull())
+    # Dates travel as day numbers, which hold any year; a null stays apart from every day.
+    day = lambda name: F.unix_date(F.col(name).cast("date")).cast("double").alias("_day")
+    q_cols = [query_id, query_vec] + ([day(since_col)] if since_col else [])
+    x_cols = [index_id, index_vec] + ([day(index_date_col)] if index_date_col else [])
+    q = queries.filter(F.col(query_vec).isNotNull()).select(*q_cols)
+    x = index.filter(F.col(index_vec).isNotNull()).select(*x_cols)
     qb = block_count(q, query_block_rows)
     xb = block_count(x, index_block_rows)
     q_type = q.schema[query_id].dataType
@@ -81,7 +75,7 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "q
         xdf = xdf.sort_values(index_id, kind="stable").reset_index(drop=True)
         xt = stack(xdf[index_vec]).T
         x_ids = xdf[index_id].to_numpy()
-        dates = _days(xdf[index_date_col]) if since_col else None
+        dates = xdf["_day"].to_numpy(np.float64) if since_col else None
         parts = []
         for start in range(0, len(qdf), SCORE_CHUNK_ROWS):
             sub = qdf.iloc[start:start + SCORE_CHUNK_ROWS]
@@ -89,8 +83,8 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "q
             if exclude_self:
                 scores[sub[query_id].to_numpy()[:, None] == x_ids[None, :]] = -np.inf
             if since_col:
-                bound = _days(sub[since_col])
-                too_old = (dates[None, :] < bound[:, None]) & (bound[:, None] != _NO_DAY)
+                bound = sub["_day"].to_numpy(np.float64)[:, None]
+                too_old = ~(dates[None, :] >= bound) & ~np.isnan(bound)
                 scores[too_old] = -np.inf
             picks = top_k_rows(scores, k)
             qi = np.concatenate([np.full(len(p), r, dtype=np.int64) for r, p in enumerate(picks)])

@@ -54,7 +54,7 @@ def check_categories(categories, configured=TARGET_CATEGORIES) -> tuple[str, ...
 
 def report_suffix(selected, configured=TARGET_CATEGORIES) -> str:
     """'' for the full set, else '_CO_OC'-style, in argument order."""
-    if tuple(selected) == tuple(configured):
+    if set(selected) == set(configured):
         return ""
     return "".join("_" + c.split(".")[-1] for c in selected)
 

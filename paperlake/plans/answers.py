@@ -15,7 +15,7 @@ from paperlake.operators import statements as ST
 from paperlake.operators.trends import DEFAULT_KEYWORDS
 from paperlake.plans import kpi
 from paperlake.plans.evaluation import materialize
-from paperlake.plans.search import DEFAULT_ENCODER, build_paper_index, nearest_papers, questions
+from paperlake.plans.search import DEFAULT_ENCODER, paper_index, nearest_papers, questions
 from paperlake.session import scratch_path
 from paperlake.sources.bundles import unpack_bundles
 from paperlake.tables import read_table
@@ -55,25 +55,26 @@ def _answer_prompts(spark: SparkSession, qs: DataFrame, index: DataFrame, encode
 
 
 def answer_prompts(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER,
-                   num_candidates: int | None = None) -> DataFrame:
+                   num_candidates: int | None = None, index_path: str | None = None) -> DataFrame:
     """One grounded prompt per question from its five nearest eligible papers.
 
     ``num_candidates`` (max(100, 20k) in the original search) makes the search
     of questions without a date bound approximate.
     """
-    index = build_paper_index(spark, root, encoder)
+    index = paper_index(spark, root, encoder, index_path)
     qs = questions(spark, root).select("query_id", "question", "since")
     return _answer_prompts(spark, qs, index, encoder, num_candidates)
 
 
 def answer_questions(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, model=None,
-                     answers_path: str | None = None, num_candidates: int | None = None) -> DataFrame:
+                     answers_path: str | None = None, num_candidates: int | None = None,
+                     index_path: str | None = None) -> DataFrame:
     """Grounded answers: five sources per question, a prompt, and the model's reply.
 
     The answers are written once to ``answers_path`` and returned as stored,
     so later actions never call the model again.
     """
-    prompts = answer_prompts(spark, root, encoder, num_candidates)
+    prompts = answer_prompts(spark, root, encoder, num_candidates, index_path)
     answers = prompts.select("query_id", "source_ids", generate("prompt", model or TemplateModel()).alias("answer"))
     path = answers_path or scratch_path(spark, "answers")
     answers.write.mode("overwrite").parquet(path)
@@ -81,7 +82,7 @@ def answer_questions(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, mo
 
 
 def answer_mixed(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, model=None,
-                 router=None) -> DataFrame:
+                 router=None, index_path: str | None = None) -> DataFrame:
     """Route every question by its label and collect (query_id, route, answer).
 
     rag questions get a grounded answer, advisor questions an expert
@@ -93,7 +94,7 @@ def answer_mixed(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, model=
     all_qs = questions(spark, root)
     routes = materialize(spark, Q.classify_with_fallback(all_qs, router or KeywordRouterModel()))
     qs = all_qs.join(routes.filter(F.col("route").isNotNull()), "query_id")
-    index = build_paper_index(spark, root, encoder)
+    index = paper_index(spark, root, encoder, index_path)
 
     rag_qs = qs.filter(F.col("route") == "rag").select("query_id", "question", "since")
     rag = (_answer_prompts(spark, rag_qs, index, encoder)

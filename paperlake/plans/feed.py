@@ -138,10 +138,3 @@ def _feed_counts(entries: DataFrame, emitted: DataFrame) -> DataFrame:
     sent = emitted.groupBy("poll_date", "category").agg(F.count(F.lit(1)).alias("emitted"))
     return (fetched.join(sent, ["poll_date", "category"], "left")
             .select("poll_date", "category", "fetched", F.coalesce("emitted", F.lit(0)).alias("emitted")))
-
-
-def live_feed_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Entries fetched and emitted per poll and category."""
-    entries = FD.with_poll_date(FS.feed_entries(_parsed(spark, root)))
-    cutoffs = FD.poll_cutoffs(entries, resolve_poll_cutoffs(spark, root))
-    return _feed_counts(entries, FD.new_entries(entries, cutoffs))

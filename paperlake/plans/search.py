@@ -31,6 +31,13 @@ def build_paper_index(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER,
     return stored.select(*S.INDEX_COLUMNS)
 
 
+def paper_index(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, stored: str | None = None) -> DataFrame:
+    """The index stored at ``stored`` by an earlier :func:`build_paper_index`, or a new one."""
+    if stored is None:
+        return build_paper_index(spark, root, encoder)
+    return spark.read.parquet(stored).select(*S.INDEX_COLUMNS)
+
+
 def questions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "questions")
 
@@ -40,15 +47,15 @@ def question_vectors(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) ->
     return materialize(spark, S.question_vectors(qs, encoder))
 
 
-def semantic_search(spark: SparkSession, root: str, k: int = 5, encoder=DEFAULT_ENCODER) -> DataFrame:
+def semantic_search(spark: SparkSession, root: str, k: int = 5, encoder=DEFAULT_ENCODER, index_path: str | None = None) -> DataFrame:
     """The k nearest papers for every question in the question log."""
-    index = build_paper_index(spark, root, encoder)
+    index = paper_index(spark, root, encoder, index_path)
     return S.semantic_search(question_vectors(spark, root, encoder), index, k)
 
 
-def semantic_search_since(spark: SparkSession, root: str, k: int = 5, encoder=DEFAULT_ENCODER) -> DataFrame:
+def semantic_search_since(spark: SparkSession, root: str, k: int = 5, encoder=DEFAULT_ENCODER, index_path: str | None = None) -> DataFrame:
     """Nearest papers restricted to those submitted on or after each question's bound."""
-    index = build_paper_index(spark, root, encoder)
+    index = paper_index(spark, root, encoder, index_path)
     return S.semantic_search(question_vectors(spark, root, encoder), index, k, since_col="since")
 
 
@@ -71,19 +78,13 @@ def nearest_papers(query_vectors: DataFrame, index: DataFrame, k: int, num_candi
             .unionByName(ANN.ann_join(unbounded, index.select("id", "embedding"), k, num_candidates=num_candidates)))
 
 
-def hits_with_papers(hits: DataFrame, index: DataFrame) -> DataFrame:
-    """Search hits joined to their paper fields (without vectors)."""
-    papers = index.drop("embedding")
-    return hits.join(papers, "id").withColumn("submitted", F.col("submitted"))
-
-
 def approximate_semantic_search(spark: SparkSession, root: str, k: int = 5, num_candidates: int | None = None,
-                                encoder=DEFAULT_ENCODER) -> DataFrame:
+                                encoder=DEFAULT_ENCODER, index_path: str | None = None) -> DataFrame:
     """The k nearest papers for every question, searching only the index cells nearest to it.
 
     The candidate budget defaults to max(100, 20k) papers per question; the
     scores of returned papers are exact, only papers outside the probed cells
     can be missed.
     """
-    index = materialize(spark, build_paper_index(spark, root, encoder).select("id", "embedding"))
+    index = materialize(spark, paper_index(spark, root, encoder, index_path).select("id", "embedding"))
     return ANN.ann_join(question_vectors(spark, root, encoder), index, k, num_candidates=num_candidates)

@@ -58,8 +58,9 @@ def build_session(master: str = "local[*]", app_name: str = "paperlake",
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Pin the UTC time zone on a session created elsewhere."""
+    """What results depend on, on a session created elsewhere: UTC times, and JSON objects that may repeat a key."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -67,8 +67,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def iso_time(c):
-    """ISO 8601 text (with Z or an offset) to a UTC timestamp; anything else gives null."""
-    return F.try_to_timestamp(F.trim(c))
+    """ISO 8601 text (with Z or an offset) to a UTC timestamp; anything else gives null, a time without a date too."""
+    text = F.trim(c)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(text))
 
 
 def feed_entries(parsed: DataFrame) -> DataFrame:

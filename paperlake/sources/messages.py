@@ -16,7 +16,11 @@ from paperlake.schemas import PAPER_FIELDS
 def _parsed(value_col: str = "value") -> tuple[Column, Column]:
     text = F.col(value_col).cast("string")
     utf8 = F.coalesce(F.expr(f"is_valid_utf8(cast(`{value_col}` as string))"), F.lit(False))
-    variant = F.when(utf8, F.try_parse_json(text))
+    # The parser stops after the first value. A text that is one value and nothing more parses
+    # both as the only item of an array and as one of two fields.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')))
+    variant = F.when(utf8 & alone, F.try_variant_get(field, "$.v", "variant"))
     return variant, utf8
 
 

@@ -36,7 +36,8 @@ def write_report(df: DataFrame, folder: str, name: str, suffix: str = "", order=
     one output partition is safe; the sort runs within that partition only.
     """
     path = report_path(folder, name, suffix)
-    out = df.coalesce(1)
+    # A shuffle to one partition leaves the aggregation before it spread over all tasks.
+    out = df.repartition(1)
     if order:
         out = out.sortWithinPartitions(*order)
     # Helper columns (leading underscore) may order the rows but are not written.
@@ -46,6 +47,7 @@ def write_report(df: DataFrame, folder: str, name: str, suffix: str = "", order=
 
 
 def read_report(spark: SparkSession, folder: str, name: str, suffix: str = "", schema=None) -> DataFrame:
-    reader = spark.read.option("header", "true")
+    # Quoted values may hold line breaks.
+    reader = spark.read.option("header", "true").option("multiLine", "true")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(report_path(folder, name, suffix))

@@ -111,7 +111,7 @@ def feed_update_stream(spark: SparkSession, pages_path: str, work_dir: str, init
     cutoffs = F.broadcast(initial.select("category", "cutoff"))
     pages = read_topic_stream(spark, pages_path, max_files_per_trigger=max_files_per_trigger)
     entries = FD.with_poll_date(FS.feed_entries(FS.parse_pages(pages)))
-    steps = (entries.join(cutoffs, "category", "left")
+    steps = (entries.join(cutoffs, "category")
              .groupBy("category")
              .applyInPandasWithState(advance_marks, STEP_SCHEMA, STATE_SCHEMA, "append",
                                      GroupStateTimeout.NoTimeout))
@@ -122,8 +122,3 @@ def feed_update_stream(spark: SparkSession, pages_path: str, work_dir: str, init
                                          "authors string, categories string, abstract string, "
                                          "published timestamp, update_date date")
     return emitted.select("poll_date", *FD.ENTRY_COLUMNS)
-
-
-def saved_marks(spark: SparkSession, work_dir: str) -> DataFrame | None:
-    """Every mark recorded by the stream, with its batch."""
-    return _batches(spark, os.path.join(work_dir, "marks"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paperlake.operators.corpus import upsert
 from paperlake.operators.search import index_rows
+from paperlake.sources.messages import first_per_id
 from paperlake.streaming.topic import FirstCopies, _batches, _write_batch, read_topic_stream, run_available
 
 LIVE_INDEX_COLUMNS = ("id", "title", "authors", "categories", "abstract", "submitted", "year", "embedding",
@@ -18,13 +19,15 @@ LIVE_INDEX_COLUMNS = ("id", "title", "authors", "categories", "abstract", "submi
 class IndexUpserts:
     """foreachBatch step: embed each new live paper (first copy per id) and record it.
 
+    A copy with a smaller offset that arrives later is recorded too; readers take the smallest.
+
     The batch's index rows go to their own ``batch_id`` folder of the update
     table and, with the message offset, to the provenance log; the base index
     is never rewritten.
     """
 
     def __init__(self, work_dir: str, encoder, topic: str = "live"):
-        self.first = FirstCopies(os.path.join(work_dir, "first-copies"), topic, replace_later=False)
+        self.first = FirstCopies(os.path.join(work_dir, "first-copies"), topic)
         self.updates = os.path.join(work_dir, "index-updates")
         self.provenance = os.path.join(work_dir, "provenance")
         self.encoder = encoder
@@ -33,9 +36,9 @@ class IndexUpserts:
         new = self.first.new_rows(batch, batch_id).persist()
         try:
             rows = index_rows(new.drop("seq", "topic", "ts"), self.encoder).withColumn("origin", F.lit("live"))
-            rows = rows.select(*LIVE_INDEX_COLUMNS).persist()
+            rows = rows.select(*LIVE_INDEX_COLUMNS).join(new.select("id", "seq"), "id").persist()
             _write_batch(rows, self.updates, batch_id)
-            _write_batch(rows.join(new.select("id", "seq", "ts"), "id")
+            _write_batch(rows.join(new.select("id", "ts"), "id")
                          .select("id", "seq", "ts", "title", F.lit(batch_id).alias("indexed_batch")),
                          self.provenance, batch_id)
             _write_batch(new, self.first.log_path, batch_id)
@@ -57,8 +60,10 @@ def current_index(spark: SparkSession, base_index: DataFrame, work_dir: str) ->
     updates = _batches(spark, os.path.join(work_dir, "index-updates"))
     if updates is None:
         return base
-    return upsert(base, updates.select(*LIVE_INDEX_COLUMNS))
+    return upsert(base, first_per_id(updates).select(*LIVE_INDEX_COLUMNS))
 
 
 def provenance_log(spark: SparkSession, work_dir: str) -> DataFrame | None:
-    return _batches(spark, os.path.join(work_dir, "provenance"))
+    """One row per indexed live paper, for the message that counts."""
+    log = _batches(spark, os.path.join(work_dir, "provenance"))
+    return None if log is None else first_per_id(log)

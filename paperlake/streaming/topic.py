@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from paperlake.functions.dates import parse_ymd
 from paperlake.operators.trends import category_year_counts
 from paperlake.schemas import TARGET_CATEGORIES
+from paperlake.session import prepare_session
 from paperlake.functions.text import matched_targets
 from paperlake.sources.messages import decode_messages, first_per_id
 
@@ -35,6 +36,7 @@ def stream_source_path(path: str) -> str:
 def read_topic_stream(spark: SparkSession, path: str, schema: StructType | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic's Parquet files as a stream (files are taken in arrival order)."""
+    prepare_session(spark)
     schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -119,17 +121,27 @@ class CategoryYearDeltas:
     """foreachBatch step: count each paper id once, at its first valid message."""
 
     def __init__(self, work_dir: str, topic: str = "replay", targets=TARGET_CATEGORIES):
-        self.seen = FirstCopies(os.path.join(work_dir, "seen"), topic, replace_later=False)
+        self.seen = FirstCopies(os.path.join(work_dir, "seen"), topic)
         self.deltas = os.path.join(work_dir, "deltas")
         self.targets = targets
 
+    def _counts(self, papers: DataFrame) -> DataFrame:
+        dated = (papers.withColumn("date", parse_ymd("submitted"))
+                 .filter(F.col("date").isNotNull() & (F.size(matched_targets("categories", self.targets)) > 0))
+                 .withColumn("year", F.year("date")))
+        return category_year_counts(dated, self.targets, self.targets)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         new = self.seen.new_rows(batch, batch_id).persist()
         try:
-            kpi = (new.withColumn("date", parse_ymd("submitted"))
-                   .filter(F.col("date").isNotNull() & (F.size(matched_targets("categories", self.targets)) > 0))
-                   .withColumn("year", F.year("date")))
-            _write_batch(category_year_counts(kpi, self.targets, self.targets), self.deltas, batch_id)
+            counts = self._counts(new)
+            seen = _batches(batch.sparkSession, self.seen.log_path, exclude=batch_id)
+            if seen is not None:
+                # A smaller offset that comes late replaces the message counted before it.
+                replaced = self._counts(first_per_id(seen.join(new.select("id"), "id", "left_semi")))
+                counts = (counts.unionByName(replaced.withColumn("count", -F.col("count")))
+                          .groupBy("category", "year").agg(F.sum("count").alias("count")))
+            _write_batch(counts, self.deltas, batch_id)
             _write_batch(new, self.seen.log_path, batch_id)
         finally:
             new.unpersist()
@@ -174,15 +186,26 @@ def land_topic(spark: SparkSession, topic_path: str, out_root: str, topic: str =
     """Land a whole topic from the earliest message into a new run folder and stop when caught up.
 
     Each run starts from the earliest offset with its own checkpoint and
-    writes a new ``run-*`` folder, which replaces the previous landing for
-    readers of :func:`landed_papers`.
+    writes a new ``run-*`` folder. Once complete, it is recorded as the current
+    landing (:func:`current_landing`); earlier folders are left alone.
     """
     run_dir = os.path.join(out_root, f"run-{uuid.uuid4().hex[:12]}")
     stream = read_topic_stream(spark, topic_path, max_files_per_trigger=max_files_per_trigger)
     run_available(stream, LandPapers(run_dir, topic), os.path.join(run_dir, "_checkpoint"))
+    done = spark.range(1).select(F.lit(run_dir).alias("run"), F.current_timestamp().alias("landed_at"))
+    done.write.mode("append").parquet(os.path.join(out_root, "landings"))
     return run_dir
 
 
+def current_landing(spark: SparkSession, out_root: str) -> str | None:
+    """The folder of the last complete landing below ``out_root``, or None before the first."""
+    try:
+        landings = spark.read.parquet(os.path.join(out_root, "landings"))
+    except AnalysisException:
+        return None
+    return landings.agg(F.max_by("run", "landed_at")).first()[0]
+
+
 def landed_papers(spark: SparkSession, run_dir: str) -> DataFrame:
     schema = ("id string, title string, authors string, categories string, abstract string, "
               "submitted string, update_date string")

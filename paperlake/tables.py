@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperlake.session import prepare_session
+
 TABLES = (
     "raw_papers", "paper_messages", "feed_pages", "poll_state", "citation_lookups",
     "paper_authors", "author_profiles", "source_bundles", "works", "questions", "paper_vectors",
@@ -17,5 +19,6 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One corpus table; column pruning and filters reach the Parquet scan."""
+    """One corpus table; column pruning and filters reach the Parquet scan. Prepares the session for the jobs."""
+    prepare_session(spark)
     return spark.read.parquet(table_path(root, name))
