@@ -22,6 +22,7 @@ from paperlake.llm.byte_text import buffer_of, chunks, words_of
 PASSAGE_BYTES = 512
 # Labelled documents that a model is fitted on at most, drawn by a hash of their id.
 FIT_DOCUMENTS = 6000
+_CHUNK_BYTES = 1 << 19
 
 # Blank, line end, digit, capital, small letter, byte beyond ASCII, full stop or comma, other sign.
 _CLASS = np.full(256, 7, np.int64)
@@ -109,7 +110,10 @@ def fit(texts: list[str], labels: list[int], seed: int = 0, epochs: int = 30, ba
     if not texts:
         model.weights = {name: w * 0 for name, w in model.weights.items()}
         return model
-    x, first = passages(*buffer_of(pa.array(texts, pa.string())))
+    # In chunks, as the features take up less room than what they are computed from.
+    parts = [passages(part, cuts) for _, part, cuts in chunks(*buffer_of(pa.array(texts, pa.string())), _CHUNK_BYTES)]
+    x, first = np.concatenate([x for x, _ in parts]), np.concatenate([[0], np.cumsum(np.concatenate([np.diff(first) for _, first in parts]))])
+    del parts
     y, random = np.asarray(labels, np.float32), np.random.default_rng(seed)
     mean, square = ({name: np.zeros_like(w) for name, w in model.weights.items()} for _ in range(2))
     step = 0
@@ -147,7 +151,7 @@ def quality_score(text: Column, model: PassageModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         data, offsets = buffer_of(texts)
-        found = [model.scores(*passages(part, cuts)) for _, part, cuts in chunks(data, offsets, 1 << 19)]
+        found = [model.scores(*passages(part, cuts)) for _, part, cuts in chunks(data, offsets, _CHUNK_BYTES)]
         return pa.array(np.concatenate([np.zeros(0), *found]).astype(np.float64))
 
     return score(text)
