@@ -46,6 +46,41 @@ def gathered(flat: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndar
     return flat[np.arange(total) + np.repeat(begin - (ends - length), length)]
 
 
+class CodeTable:
+    """Numbers codes in the order in which they are added, in a table of twice their number with open addressing."""
+
+    def __init__(self, most: int):
+        slots = 1 << (2 * most - 1).bit_length()
+        self.most, self.mask = most, np.uint64(slots - 1)
+        self.codes, self.numbers, self.count = np.zeros(slots, np.uint64), np.zeros(slots, np.int32), 0
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The number of each code, or -1."""
+        found, open_ = np.full(len(codes), -1, np.int64), np.arange(len(codes))
+        codes = np.maximum(codes, np.uint64(1))  # 0 marks a free slot
+        place = codes & self.mask
+        while len(open_):
+            there = self.codes[place]
+            hit = there == codes
+            found[open_[hit]] = self.numbers[place[hit]]
+            on = ~hit & (there != 0)
+            open_, codes, place = open_[on], codes[on], (place[on] + np.uint64(1)) & self.mask
+        return found
+
+    def add(self, codes: np.ndarray) -> None:
+        """Adds codes that are new and differ from each other."""
+        numbers = np.arange(self.count, self.count + len(codes), dtype=np.int32)
+        self.count += len(codes)
+        codes = np.maximum(codes, np.uint64(1))
+        place = codes & self.mask
+        while len(codes):
+            free = self.codes[place] == 0
+            self.codes[place[free]] = codes[free]
+            won = free & (self.codes[place] == codes)
+            self.numbers[place[won]] = numbers[won]
+            codes, numbers, place = codes[~won], numbers[~won], (place[~won] + np.uint64(1)) & self.mask
+
+
 class PartEncoder:
     """``encode`` takes a list of strings and returns the ids of each; parts are told apart by 64-bit hashes."""
 
@@ -53,19 +88,19 @@ class PartEncoder:
         self.encode, self.remembered = encode, remembered
         self._forget()
 
-    def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+    def _forget(self, room: int = 0) -> None:
+        self.known = CodeTable(max(self.remembered, room))
         self.flat = np.zeros(1 << 16, np.uint32)
         self.begin = np.zeros(1 << 16, np.int64)
-        self.length = np.zeros(1 << 16, np.int64)
+        self.length = np.zeros(1 << 16, np.int32)
         self.used = 0
 
-    def _learn(self, codes: list[int], parts: list[str]) -> None:
+    def _learn(self, codes: np.ndarray, parts: list[str]) -> None:
         ids = self.encode(parts)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         new = np.concatenate([np.asarray(x, np.uint32) for x in ids]) if isinstance(ids[0], np.ndarray) else \
             np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
-        first, last = len(self.known), len(self.known) + len(ids)
+        first, last = self.known.count, self.known.count + len(ids)
         while last > len(self.begin):
             self.begin, self.length = (np.concatenate([x, np.zeros_like(x)]) for x in (self.begin, self.length))
         while self.used + len(new) > len(self.flat):
@@ -74,24 +109,23 @@ class PartEncoder:
         self.begin[first:last] = self.used + np.cumsum(lengths) - lengths
         self.flat[self.used:self.used + len(new)] = new
         self.used += len(new)
-        self.known.update(zip(codes, range(first, last)))
+        self.known.add(codes)
 
     def encoded(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For each chunk of texts: its rows, their ids end to end, and where each row's ids begin (one more than rows)."""
         for rows, part, cuts in chunks(data, offsets):
             starts = part_starts(part, cuts) if len(part) else np.zeros(0, np.int64)
             inverse, distinct = pd.factorize(run_codes(part, starts, _CODES))
-            if len(self.known) + len(distinct) > self.remembered:
-                self._forget()
+            if self.known.count + len(distinct) > self.known.most:
+                self._forget(len(distinct))
             at = np.zeros(len(distinct), np.int64)
             at[inverse[::-1]] = np.arange(len(inverse))[::-1]
-            names = distinct.tolist()
-            new = [i for i, x in enumerate(names) if x not in self.known]
-            if new:
+            new = np.flatnonzero(self.known.find(distinct) < 0)
+            if len(new):
                 text, ends = part.tobytes(), np.append(starts[1:], len(part))
                 where = at[new]
-                self._learn([names[i] for i in new], [text[a:b].decode() for a, b in zip(starts[where].tolist(), ends[where].tolist())])
-            place = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[inverse]
-            length = self.length[place]
+                self._learn(distinct[new], [text[a:b].decode() for a, b in zip(starts[where].tolist(), ends[where].tolist())])
+            place = self.known.find(distinct)[inverse]
+            length = self.length[place].astype(np.int64)
             before = np.concatenate([[0], np.cumsum(length)])
             yield rows, gathered(self.flat, self.begin[place], length), before[np.searchsorted(starts, cuts)]
