@@ -16,7 +16,7 @@ import pandas as pd
 from paperlake.llm.byte_text import BLANK, chunks, run_codes
 
 # Beyond this many remembered parts a worker starts afresh, which bounds its memory and changes no result.
-REMEMBERED_PARTS = 1_000_000
+REMEMBERED_PARTS = 500_000
 
 _CODES = np.random.default_rng(20240608).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
