@@ -21,7 +21,7 @@ from paperlake.llm.byte_text import LOWER, buffer_of
 from paperlake.session import scratch_path
 
 # Digests that one index holds at a time; there are as many buckets as that takes.
-INDEX_SIZE = 200_000
+INDEX_SIZE = 25_000
 _GROUPS = "digest binary, keep_id long, keep_row long, group_size long"
 
 
