@@ -16,9 +16,17 @@ from paperlake.session import scratch_path
 
 # A score from which on a document is good enough.
 QUALITY_BAR = 0.7
+# Text that a Python worker gets at a time; an executor holds several copies of it for each core.
+BATCH_BYTES = 8 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bounds what long texts take up on their way to Python workers and back; results don't depend on it."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
