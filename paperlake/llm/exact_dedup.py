@@ -14,7 +14,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.llm.byte_text import LOWER, buffer_of
@@ -165,6 +165,12 @@ def merge_groups(records: DataFrame) -> DataFrame:
     return rows.repartition("bucket").sortWithinPartitions("bucket", F.col("group_size") == 0).mapInArrow(_merged, _GROUPS)
 
 
+def _grouped(rows: DataFrame) -> DataFrame:
+    """``rows`` (doc_id, digest, row) with keep_id, keep_row and group_size of their text."""
+    single = rows.select("digest", F.col("doc_id").alias("keep_id"), F.col("row").alias("keep_row"), F.lit(1).cast("long").alias("group_size"))
+    return rows.join(merge_groups(single), "digest")
+
+
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): doc_id, keep_id, group_size, kept and text_sha256.
 
@@ -173,16 +179,17 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     stored = scratch_path(docs.sparkSession, "text-digests")
     docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_digest(F.col("text")).alias("digest"), F.monotonically_increasing_id().alias("row")).write.parquet(stored)
-    rows = docs.sparkSession.read.parquet(stored)
-    groups = merge_groups(rows.select("digest", F.col("doc_id").alias("keep_id"), F.col("row").alias("keep_row"), F.lit(1).cast("long").alias("group_size")))
-    return rows.join(groups, "digest").select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+    groups = _grouped(docs.sparkSession.read.parquet(stored))
+    return groups.select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text stays, with all their columns."""
-    stays = duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha"))
-    marked = docs.withColumn("_sha", F.lower(F.hex(text_digest(F.col("text")))))
-    joined = marked.join(stays, (F.col("_sha") == F.col("_kept_sha")) & marked["doc_id"].eqNullSafe(F.col("_kept_id")))
-    # Repeated rows share id and text; one of them stays.
-    first = F.row_number().over(Window.partitionBy("_kept_sha", "_kept_id").orderBy("_kept_sha"))
-    return joined.withColumn("_place", first).where("_place = 1").select(*[joined[f"`{c}`"] for c in docs.columns])
+    """The rows of ``docs`` whose text stays, with all their columns.
+
+    The documents are stored with a number each, so only numbers and digests are compared, and the texts move at most once.
+    """
+    stored = scratch_path(docs.sparkSession, "numbered-documents")
+    docs.select(F.struct("*").alias("doc"), text_digest(F.col("text")).alias("digest"), F.monotonically_increasing_id().alias("row")).write.parquet(stored)
+    rows = docs.sparkSession.read.parquet(stored)
+    copies = _grouped(rows.select(F.col("doc.doc_id").cast("long").alias("doc_id"), "digest", "row")).where("row != keep_row")
+    return rows.join(copies.select("row"), "row", "left_anti").select("doc.*")
