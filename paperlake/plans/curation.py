@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.operators import curate as C
+from paperlake.operators.dump_checks import corpus_quality
 from paperlake.schemas import RAW_PAPER, TARGET_CATEGORIES
 from paperlake.sources.reports import read_jsonl, write_jsonl
 from paperlake.session import scratch_path
@@ -76,6 +77,11 @@ def curation_audit_counts(spark: SparkSession, root: str, **params) -> DataFrame
     return C.curation_audit(raw_papers(spark, root), **params)
 
 
+def corpus_quality_report(spark: SparkSession, root: str, targets=TARGET_CATEGORIES) -> DataFrame:
+    """Empty fields, duplicates and strange categories in the whole dump, with ids to look at."""
+    return corpus_quality(raw_papers(spark, root), targets)
+
+
 def _write_curated(spark: SparkSession, raw: DataFrame, out_path: str, **params) -> dict:
     """Curate ``raw`` into JSON lines at ``out_path`` (overwriting, explicit nulls); the run's
     counts come from one observed pass during the write, not from extra scans."""

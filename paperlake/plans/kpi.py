@@ -11,9 +11,11 @@ from paperlake.operators import enrich as EN
 from paperlake.operators import trends as T
 from paperlake.operators.corpus import topic_reconciliation as _topic_reconciliation
 from paperlake.operators.corpus import unified_corpus as _unified_corpus
-from paperlake.plans.curation import curated_papers, raw_papers
+from paperlake.operators.curate import DEFAULT_AS_OF
+from paperlake.operators.topics import growing_topics as _growing_topics
+from paperlake.plans.curation import curated_latest, curated_papers, raw_papers
 from paperlake.schemas import TARGET_CATEGORIES
-from paperlake.session import scratch_path
+from paperlake.session import checkpointed, scratch_path
 from paperlake.sources import messages as M
 from paperlake.sources.reports import read_report, write_report
 from paperlake.tables import read_table
@@ -104,6 +106,12 @@ def keyword_trends(spark: SparkSession, root: str, keywords=T.DEFAULT_KEYWORDS,
     return T.keyword_trends(tags, citation_lookup_state(spark, root), keywords, min_reliable)
 
 
+def growing_topics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF.date(), least_papers: int = 5) -> DataFrame:
+    """Phrases of the curated papers that are used more than a year before, with how well cited their papers are."""
+    papers = checkpointed(curated_latest(spark, root).select("id", "title", "abstract", "submitted"))
+    return _growing_topics(papers, citation_lookup_state(spark, root), as_of, least_papers)
+
+
 def papers_with_citations(spark: SparkSession, root: str) -> DataFrame:
     """KPI papers with their citation count (null kept) and a ranking count."""
     kpi = kpi_papers(spark, root).select("id", F.col("year").cast("int").alias("year"))

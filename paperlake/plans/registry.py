@@ -12,6 +12,7 @@ def query_functions() -> dict:
         "filter_recent_papers": curation.filter_recent_papers,
         "curate_recent_papers": curation.curate_recent_papers,
         "curation_audit_counts": curation.curation_audit_counts,
+        "corpus_quality_report": curation.corpus_quality_report,
         "decode_paper_messages": kpi.decode_paper_messages,
         "paper_message_quarantine": kpi.paper_message_quarantine,
         "encode_paper_messages": kpi.encode_paper_messages,
@@ -22,6 +23,7 @@ def query_functions() -> dict:
         "top_authors": kpi.top_authors,
         "keyword_tags": kpi.keyword_tags,
         "keyword_trends": kpi.keyword_trends,
+        "growing_topics": kpi.growing_topics,
         "citation_lookup_state": kpi.citation_lookup_state,
         "papers_with_citations": kpi.papers_with_citations,
         "pending_citation_ids": kpi.pending_citation_ids,
@@ -81,6 +83,7 @@ def query_functions() -> dict:
         "land_replay_topic": streams.land_replay_topic,
         "land_replay_counts": streams.land_replay_counts,
         "consume_live_updates": streams.consume_live_updates,
+        "search_stored_index": streams.search_stored_index,
         "live_index_provenance": streams.live_index_provenance,
         "live_update_run": streams.live_update_run,
         "classify_questions": answers.classify_questions,

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlake.operators import search as S
 from paperlake.plans import feed
-from paperlake.plans.search import DEFAULT_ENCODER, build_paper_index
+from paperlake.plans.search import DEFAULT_ENCODER, build_paper_index, question_vectors
 from paperlake.session import scratch_path
 from paperlake.streaming import feed as FDS
 from paperlake.streaming import index as IX
@@ -44,6 +45,26 @@ def consume_live_updates(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER
     return IX.current_index(spark, base, work_dir)
 
 
+def store_live_index(spark: SparkSession, root: str, path: str, encoder=DEFAULT_ENCODER) -> None:
+    """Stores the index with the live papers in it, for searches to come."""
+    S.write_index(consume_live_updates(spark, root, encoder), path, "error")
+
+
+def search_stored_index(spark: SparkSession, root: str, k: int = 5, encoder=DEFAULT_ENCODER, index_path: str | None = None) -> DataFrame:
+    """The k papers nearest to each question, with their stored columns, from an index stored by :func:`store_live_index`.
+
+    Only questions are embedded, and the index isn't changed. Without ``index_path`` an index is stored first. A question with a
+    date bound sees only papers submitted from then on.
+    """
+    if index_path is None:
+        index_path = scratch_path(spark, "live-index")
+        store_live_index(spark, root, index_path, encoder)
+    index = spark.read.parquet(index_path)
+    hits = S.semantic_search(question_vectors(spark, root, encoder), index, k, since_col="since")
+    return hits.join(index.select("id", "title", "authors", "categories", "submitted", "origin"), "id").select(
+        "query_id", "rank", "id", "score", "title", "authors", "categories", "submitted", "origin")
+
+
 def land_replay_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages consumed and messages dropped as invalid by one landing of the replay topic."""
     run_dir = TP.land_topic(spark, table_path(root, "paper_messages"), scratch_path(spark, "landed-replay"))
