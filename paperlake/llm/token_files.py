@@ -39,8 +39,9 @@ _TOGETHER = 4096
 class VocabularyEncoder:
     """Encodes the parts of texts with a byte-level tokenizer of the tokenizers library, given as its JSON.
 
-    Parts that begin with white space may follow each other in one text without changing their ids, so
-    thousands go through the library at once; the byte lengths of the ids tell where each part ends.
+    Parts that begin with white space and end in a word may follow each other in one text without changing their
+    ids, so thousands go through the library at once; the byte lengths of the ids tell where each part ends. A part
+    that ends in white space would run into the next one's, so it is a text of its own.
     """
 
     def __init__(self, definition: str):
@@ -51,8 +52,9 @@ class VocabularyEncoder:
         self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.size)], np.int64)
 
     def __call__(self, parts: list[str]) -> list[np.ndarray]:
-        apart = [i for i, part in enumerate(parts) if part[0] not in " \t\n\v\f\r"]
-        joined = [i for i, part in enumerate(parts) if part[0] in " \t\n\v\f\r"]
+        apart, joined = [], []
+        for i, part in enumerate(parts):
+            (joined if part[0] in " \t\n\v\f\r" and not part[-1].isspace() else apart).append(i)
         groups = [joined[i:i + _TOGETHER] for i in range(0, len(joined), _TOGETHER)]
         texts = [parts[i] for i in apart] + ["".join(parts[i] for i in group) for group in groups]
         found: list = [None] * len(parts)

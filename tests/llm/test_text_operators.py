@@ -7,10 +7,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from paperlake.llm import byte_bpe, exact_dedup, quality_model, shingle_join, source_mix, token_files, url_rules
+from paperlake.llm.byte_text import buffer_of
 from paperlake.llm.elias_fano import EliasFano
 from paperlake.llm.exact_dedup import CuckooFilter, DigestIndex
 
@@ -144,6 +146,18 @@ def test_token_files(spark, rows, docs, tmp_path):
     assert token_files.document_checksums(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_texts_that_end_in_white_space_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    # Made-up texts: some end in white space, others begin with an empty line.
+    texts = ["Title\n", "\n\nFirst", "Title \n\n", "\n\n\nSecond line", "wide\u3000", " \u00a0", "  next", "end \x1c", "\n last"]
+    encoder = token_files.PartEncoder(token_files.VocabularyEncoder(definition))
+    found = [own.tolist() for _, ids, first in encoder.encoded(*buffer_of(pa.array(texts))) for own in np.split(ids, first[1:-1])]
+    assert found == [x.ids for x in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+
+
 def test_byte_bpe(rows, docs):
     import tiktoken
 
