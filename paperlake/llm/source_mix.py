@@ -3,7 +3,7 @@
 Documents are summed up by membership pattern: the set of sources that a document counts for. A min-cost flow routes the words
 of each pattern to the sources' quotas. Every further copy of a pattern's words costs more than the one before, so repeats are
 spread evenly and come last. The flow gives each pattern a number of words, which whole passes over its documents and
-a seeded choice for the last pass then fill. Only sums for each pattern and source reach the planner.
+a seeded choice for the last pass then fill: in seeded order, every document that still fits. Only sums for each pattern and source reach the planner.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SHARES = (5, 2, 1)
 MOST_COPIES = 3
-# Documents of a size class (between powers of two) that may fill the last gap of a pattern.
-_FILLERS = 4
+_SPANS = "array<struct<after: long, before: long, gap: long>>"
 
 
 def word_count(text: Column) -> Column:
@@ -97,6 +96,59 @@ def _lot(doc_id: Column, size: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), doc_id.cast("string"), size)
 
 
+def _within(spans: Column, lot: Column, size: Column) -> Column:
+    """Whether a document is in one of the spans: between two lots (null: open) and no larger than the gap was there."""
+    return F.exists(spans, lambda x: F.coalesce(lot > x["after"], F.lit(True)) & F.coalesce(lot < x["before"], F.lit(True)) & (size <= x["gap"]))
+
+
+def _with_pattern(docs: DataFrame, rows: list[tuple], columns: str) -> DataFrame:
+    """``docs`` of the patterns in ``rows``, with the further ``columns`` of these rows."""
+    table = docs.sparkSession.createDataFrame(rows, f"own array<string>, {columns}")
+    return docs.join(F.broadcast(table), docs["pattern"].eqNullSafe(table["own"])).drop("own")
+
+
+def _last_pass(docs: DataFrame, rest: dict[tuple, int]) -> tuple[dict[tuple, list], dict[tuple, int]]:
+    """Fills ``rest`` words of each pattern from ``docs`` (pattern, size, lot): the spans of documents to take, and one lot more.
+
+    Documents are taken in seeded order up to the first that doesn't fit. Behind it the sum goes on over those no larger
+    than the gap that is left, until none fits. One more document is taken where that comes closer to ``rest``.
+    """
+    spans, gaps, open_ = defaultdict(list), dict(rest), dict.fromkeys(rest)
+    bucket = F.shiftright("lot", 48)
+    while open_:
+        left = _with_pattern(docs, [(list(p), after, gaps[p]) for p, after in open_.items()], "after long, gap long")
+        left = left.where("size <= gap and (after is null or lot > after)")
+        # First the bucket of lots where the gap is full, then the place there.
+        sums = left.groupBy("pattern", "gap", bucket.alias("bucket")).agg(F.sum("size").alias("n"))
+        sums = sums.withColumn("upto", F.sum("n").over(Window.partitionBy("pattern").orderBy("bucket")))
+        end = F.min(F.when(F.col("upto") > F.col("gap"), F.struct("bucket", (F.col("upto") - F.col("n")).alias("before"))))
+        found = {tuple(row.pattern): row for row in sums.groupBy("pattern").agg(end.alias("end"), F.sum("n").alias("n")).collect()}
+        ends = [(list(p), row.end.bucket, row.end.before) for p, row in found.items() if row.end]
+        stops = {}
+        if ends:
+            near = _with_pattern(left, ends, "last long, before long").where(bucket == F.col("last"))
+            near = near.withColumn("upto", F.col("before") + F.sum("size").over(Window.partitionBy("pattern").orderBy("lot")))
+            fits = F.col("upto") <= F.col("gap")
+            stop = near.groupBy("pattern").agg(F.min(F.when(~fits, F.col("lot"))).alias("lot"), F.coalesce(F.max(F.when(fits, F.col("upto"))), F.min("before")).alias("n"))
+            stops = {tuple(row.pattern): row for row in stop.collect()}
+        following = {}
+        for p, after in open_.items():
+            if p in found:
+                stop = stops.get(p)
+                spans[p].append((after, stop.lot if stop else None, gaps[p]))
+                gaps[p] -= stop.n if stop else found[p].n
+                if stop and gaps[p]:
+                    following[p] = stop.lot
+        open_ = following
+
+    short = [(list(p), gap, spans[p]) for p, gap in gaps.items() if gap]
+    if not short:
+        return spans, {}
+    over = _with_pattern(docs, short, f"gap long, spans {_SPANS}").where(F.col("size") < 2 * F.col("gap")).where(~_within(F.col("spans"), F.col("lot"), F.col("size")))
+    lots = over.groupBy("pattern", "gap", "lot").agg(F.sum("size").alias("size")).where("size < 2 * gap")
+    return spans, {tuple(row.pattern): row.lot for row in lots.groupBy("pattern").agg(F.min_by("lot", F.struct("size", "lot")).alias("lot")).collect()}
+
+
 class Mix:
     """A mix planned over ``docs`` (doc_id, size, sources), where ``sources`` is the array of sources a row counts for.
 
@@ -116,55 +168,16 @@ class Mix:
         # A document of several sources fills only one quota, so the quotas share the words that there are.
         self.targets = targets(self.sizes, shares, most_copies)
         taken = routed_words(words, self.targets, most_copies)
-        plan = [(list(p), taken[p] // n if n else 1, taken[p] % n if n else 0) for p, n in words.items()]
-        plan = spark.createDataFrame(plan, "pattern array<string>, passes long, rest long")
-        same = lambda a, b: a["pattern"].eqNullSafe(b["pattern"])
-
-        # The last, partial pass takes documents in seeded order: first the bucket of lots where it ends, then the place there.
-        open_ = docs.join(F.broadcast(plan), same(docs, plan)).select(docs["pattern"], "size", "lot", "rest").where("rest > 0 and size > 0")
-        bucket = F.shiftright("lot", 48)
-        sums = open_.groupBy("pattern", "rest", bucket.alias("bucket")).agg(F.sum("size").alias("n"))
-        until = Window.partitionBy("pattern").orderBy("bucket")
-        ends = sums.withColumn("upto", F.sum("n").over(until)).where("upto > rest").groupBy("pattern").agg(F.min_by(F.struct("bucket", (F.col("upto") - F.col("n")).alias("before")), "bucket").alias("end"))
-        ends = [(row.pattern, row.end.bucket, row.end.before) for row in ends.collect()]
-        ends = spark.createDataFrame(ends, "pattern array<string>, last long, before long")
-        near = open_.join(F.broadcast(ends), same(open_, ends)).select(open_["pattern"], "size", "lot", "rest", "last", "before")
-        within = Window.partitionBy("pattern").orderBy("lot")
-        placed = near.where(bucket == F.col("last")).withColumn("upto", F.col("before") + F.sum("size").over(within))
-        cuts = {tuple(row.pattern): row for row in placed.groupBy("pattern", "rest", "last", "before").agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.struct("lot", "upto"))).alias("cut")).collect()}
-
-        # The gap that is left is smaller than the next document; a few of each size class may fill it.
-        cut = [(list(p), row.cut.lot if row.cut else (row["last"] << 48) - 1, row.rest - (row.cut.upto if row.cut else row.before)) for p, row in cuts.items()]
-        cut_rows = spark.createDataFrame([(p, max(c, -2**63), gap, c < -2**63) for p, c, gap in cut], "pattern array<string>, cut long, gap long, none boolean")
-        later = open_.join(F.broadcast(cut_rows), same(open_, cut_rows)).select(open_["pattern"], "size", "lot", "cut", "gap", "none").where("(lot > cut or none) and size < 2 * gap")
-        lots = later.groupBy("pattern", "lot", "gap").agg(F.sum("size").alias("size"))
-        by_class = Window.partitionBy("pattern", F.floor(F.log2("size"))).orderBy("lot")
-        fillers = defaultdict(list)
-        for row in lots.withColumn("place", F.row_number().over(by_class)).where(F.col("place") <= _FILLERS).collect():
-            fillers[tuple(row.pattern)].append((row["size"], row.lot))
-        chosen = []
-        for pattern, _, gap in cut:
-            left = sorted(fillers[tuple(pattern)], reverse=True)
-            for size, lot in left:
-                if size <= gap:
-                    chosen.append((pattern, lot))
-                    gap -= size
-            over = [(size, lot) for size, lot in left if gap < size < 2 * gap and (pattern, lot) not in chosen]
-            if over:
-                chosen.append((pattern, min(over)[1]))
-        extra = defaultdict(list)
-        for pattern, lot in chosen:
-            extra[tuple(pattern)].append(lot)
-        at = {tuple(p): c for p, c, _ in cut}
-        none = -2**63 - 1
-        rows = [(list(p), taken[p] // n if n else 1, max(at.get(p, none), -2**63), at.get(p, none) >= -2**63, extra[p]) for p, n in words.items()]
-        self.plan = spark.createDataFrame(rows, "pattern array<string>, passes long, cut long, partial boolean, extra array<long>")
+        rest = {p: taken[p] % n for p, n in words.items() if n and taken[p] % n}
+        spans, nearest = _last_pass(docs.where("size > 0"), rest) if rest else ({}, {})
+        rows = [(list(p), taken[p] // n if n else 1, spans.get(p, []), nearest.get(p)) for p, n in words.items()]
+        self.plan = spark.createDataFrame(rows, f"pattern array<string>, passes long, spans {_SPANS}, nearest long")
 
     def copies(self, docs: DataFrame) -> DataFrame:
         """``docs`` (doc_id, size, sources and others) with ``copies``, how often the mix takes each row."""
         plan = self.plan.select(*[F.col(c).alias(f"_mix_{c}") for c in self.plan.columns])
         lot = _lot(docs["doc_id"], docs["size"], self.seed)
-        more = ((F.col("_mix_partial") & (lot <= F.col("_mix_cut"))) | F.array_contains("_mix_extra", lot)) & (docs["size"] > 0)
+        more = (_within(F.col("_mix_spans"), lot, docs["size"]) | (lot == F.col("_mix_nearest"))) & (docs["size"] > 0)
         joined = docs.join(F.broadcast(plan), F.array_sort(F.array_distinct(docs["sources"])).eqNullSafe(F.col("_mix_pattern")))
         return joined.withColumn("copies", F.col("_mix_passes") + F.coalesce(more, F.lit(False)).cast("long")).drop(*plan.columns)
 

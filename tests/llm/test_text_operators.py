@@ -183,6 +183,17 @@ def test_source_mix(spark):
     assert source_mix.Mix(docs.limit(0)).copies(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_source_mix_fills_the_gap_before_a_very_long_document(spark, seed):
+    random.seed(5)
+    rows = [(i, random.randint(50, 700), ["a"]) for i in range(500)] + [(500, 100_000, ["a"])] + [(i, 1000, ["b"]) for i in range(501, 1001)]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, sources array<string>")
+    mix = source_mix.Mix(docs, seed=seed, shares=(1, 3))
+    taken = mix.copies(docs).where("sources[0] = 'a'").collect()
+    gap = mix.targets["a"] - sum(row["size"] * row["copies"] for row in taken)
+    assert abs(gap) <= min(row["size"] for row in taken if row["copies"] == 0)
+
+
 def test_mix_targets_stop_at_three_times_the_size():
     found = source_mix.targets({"b": 10, "a": 100, None: 1000})
     assert found["b"] == 30 and found["a"] == 300 and found[None] == pytest.approx(780)
