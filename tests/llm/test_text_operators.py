@@ -158,6 +158,14 @@ def test_texts_that_end_in_white_space_keep_their_ids():
     assert found == [x.ids for x in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
 
 
+def test_strings_of_special_tokens_are_ordinary_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.VocabularyEncoder(file.read())
+    # Made-up parts that name the end token.
+    for ids, part in zip(encoder(["a<|endoftext|>b", " <|endoftext|>"]), ["a<|endoftext|>b", " <|endoftext|>"]):
+        assert 50256 not in ids and encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False) == part
+
+
 def test_byte_bpe(rows, docs):
     import tiktoken
 
