@@ -18,6 +18,9 @@ CHUNK_BYTES = 1 << 19
 BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
+# All of ASCII but digits and letters; other characters are parts of words.
+PUNCTUATION = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -90,12 +93,12 @@ def run_codes(data: np.ndarray, starts: np.ndarray, byte_codes: np.ndarray = _BY
     return mixed(np.add.reduceat(codes, starts - starts[0]))
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of every text; pass ``LOWER[data]`` to compare without regard to the case of A-Z."""
-    solid = ~BLANK[data]
+def words_of(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = BLANK) -> Words:
+    """The words of every text; pass ``LOWER[data]`` to compare without regard to the case of A-Z, and ``PUNCTUATION`` for words of letters and digits."""
+    solid = ~blank[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
     begins[inner] = solid[inner]
     starts = np.flatnonzero(begins)
-    return Words(run_codes(data, starts), starts, np.searchsorted(starts, offsets))
+    return Words(run_codes(data, starts, np.where(blank, 0, _BYTE_CODES)), starts, np.searchsorted(starts, offsets))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.llm import byte_bpe, exact_dedup, katz_model, quality_model, shingle_join, source_mix, token_files, url_rules, vector_blocks
+from paperlake.llm import byte_bpe, exact_dedup, importance_sample, katz_model, licence_scan, quality_model, shingle_join, source_mix, token_files, url_rules, vector_blocks, whitening
 from paperlake.session import scratch_path
 
 # A score from which on a document is good enough.
@@ -97,3 +97,27 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes and decodes all documents: doc_id, n_tokens, ids_sha256, decoded_sha256."""
     return byte_bpe.encode_documents(_table(spark, folder, "documents"), byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws a tenth of all documents, by likeness to the benchmark texts: doc_id, n_features, weight, score, rank."""
+    return importance_sample.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their 16 leading components: vec_id, component, n, deviation, whitened, explained, identity_error."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences in all documents: doc_id, n_words, n_base, first_word and last_word of their names, base_labels, labels, score.
+
+    The score is the largest share of a licence text that a document covers, and 1 if it names a licence.
+    """
+    found = licence_scan.scan_licences(_table(spark, folder, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    word, named = F.col("mentions.word"), F.size("mentions") > 0
+    return found.select(
+        "doc_id", "n_words", F.size("mentions").cast("long").alias("n_base"), F.array_min(word).alias("first_word"), F.array_max(word).alias("last_word"),
+        joined(F.col("mentions.label")).alias("base_labels"), joined(F.concat("mentions.label", "spans.label")).alias("labels"),
+        F.when(named, 1.0).otherwise(F.coalesce(F.array_max("spans.share"), F.lit(0.0))).alias("score"))
