@@ -1,6 +1,9 @@
 """Exact k-nearest-neighbour joins by blocked matrix products.
 
-Both sides are cut into hash blocks of equal bounded size, which keeps the
+A bounded number of queries is sent to the partitions of the index: each
+keeps its own k best per query, and the index itself never moves.
+
+For more queries, both sides are cut into hash blocks of equal bounded size, which keeps the
 copies each side makes in the shuffle (one per block of the other side) as
 few as task memory allows. Each query block meets each index block exactly
 once, through a cogroup on the pair of block numbers, where one task scores
@@ -14,6 +17,7 @@ materialised, and vectors never reach the ranking shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +30,9 @@ from paperlake.functions.vectors import empty_frame, round6, stack, top_k_rows
 # Query rows scored at once inside a task: bounds the score matrix to
 # SCORE_CHUNK_ROWS x index block rows doubles (64 MB for 8192-row blocks).
 SCORE_CHUNK_ROWS = 1024
+# Up to this many query rows are sent to the index instead of meeting it in a
+# shuffle: at most 50 MB for vectors of 384 floats.
+IN_PLACE_ROWS = 32768
 
 
 def block_count(df: DataFrame, rows_per_block: int) -> int:
@@ -42,18 +49,26 @@ def pair_blocks(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     return lhs.groupBy("_lb", "_rb"), rhs.groupBy("_lb", "_rb")
 
 
+def _best_per_query(parts: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    """The k best rows (_q, _x, score) of each query."""
+    rows = pd.concat(parts, ignore_index=True).sort_values(["score", "_x"], ascending=[False, True])
+    return rows.groupby("_q", sort=False, dropna=False).head(k)
+
+
 def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "query_id",
              query_vec: str = "embedding", index_id: str = "id", index_vec: str = "embedding",
              out_query: str | None = None, out_index: str = "id", exclude_self: bool = False,
              since_col: str | None = None, index_date_col: str | None = None,
-             query_block_rows: int = 8192, index_block_rows: int = 8192) -> DataFrame:
+             query_block_rows: int = 8192, index_block_rows: int = 8192,
+             in_place_rows: int = IN_PLACE_ROWS) -> DataFrame:
     """For each query, its k best index rows: (query, rank, id, score).
 
     score is the dot product of the unit vectors in double, rounded to 6
     decimals; ranking is score descending, then id ascending. With
     ``exclude_self`` an index row with the query's own id is skipped. With
     ``since_col``, only index rows whose ``index_date_col`` is on or after the
-    query's bound are eligible, before the cut to k.
+    query's bound are eligible, before the cut to k. Up to ``in_place_rows``
+    queries are searched for where the index lies.
     """
     out_query = out_query or query_id
     # Dates travel as day numbers, which hold any year; a null stays apart from every day.
@@ -62,8 +77,6 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "q
     x_cols = [index_id, index_vec] + ([day(index_date_col)] if index_date_col else [])
     q = queries.filter(F.col(query_vec).isNotNull()).select(*q_cols)
     x = index.filter(F.col(index_vec).isNotNull()).select(*x_cols)
-    qb = block_count(q, query_block_rows)
-    xb = block_count(x, index_block_rows)
     q_type = q.schema[query_id].dataType
     x_type = x.schema[index_id].dataType
     schema = StructType([StructField("_q", q_type), StructField("_x", x_type),
@@ -93,8 +106,23 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "q
                                        "score": scores[qi, xi]}))
         return pd.concat(parts, ignore_index=True)
 
-    lhs, rhs = pair_blocks(q, x, query_id, index_id, qb, xb)
-    partial = lhs.cogroup(rhs).applyInPandas(kernel, schema)
+    sent = q.limit(in_place_rows + 1).toArrow().to_pandas() if in_place_rows else None
+    if sent is not None and len(sent) <= in_place_rows:
+        def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            found, rows = [], 0
+            for part in parts:
+                found.append(kernel(sent, part))
+                rows += len(found[-1])
+                if rows > 4 * k * len(sent):
+                    found = [_best_per_query(found, k)]
+                    rows = len(found[0])
+            if rows:
+                yield _best_per_query(found, k)
+
+        partial = x.mapInPandas(search, schema)
+    else:
+        lhs, rhs = pair_blocks(q, x, query_id, index_id, block_count(q, query_block_rows), block_count(x, index_block_rows))
+        partial = lhs.cogroup(rhs).applyInPandas(kernel, schema)
     w = Window.partitionBy("_q").orderBy(F.col("score").desc(), F.col("_x").asc())
     ranked = partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select(F.col("_q").alias(out_query), F.col("rank").cast("int").alias("rank"),

@@ -84,6 +84,7 @@ def query_functions() -> dict:
         "land_replay_counts": streams.land_replay_counts,
         "consume_live_updates": streams.consume_live_updates,
         "search_stored_index": streams.search_stored_index,
+        "alert_on_new_papers": streams.alert_on_new_papers,
         "live_index_provenance": streams.live_index_provenance,
         "live_update_run": streams.live_update_run,
         "classify_questions": answers.classify_questions,

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from paperlake.operators import search as S
 from paperlake.plans import feed
-from paperlake.plans.search import DEFAULT_ENCODER, build_paper_index, question_vectors
+from paperlake.plans.evaluation import materialize
+from paperlake.plans.search import DEFAULT_ENCODER, build_paper_index, question_vectors, questions
 from paperlake.session import scratch_path
+from paperlake.streaming import alerts as AL
 from paperlake.streaming import feed as FDS
 from paperlake.streaming import index as IX
 from paperlake.streaming import topic as TP
@@ -37,17 +39,22 @@ def land_replay_topic(spark: SparkSession, root: str) -> DataFrame:
     return TP.landed_papers(spark, run_dir)
 
 
-def consume_live_updates(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) -> DataFrame:
-    """The search index after consuming the live topic: live papers upserted into the base index."""
+def live_index(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) -> DataFrame:
+    """The base index with the papers of the live topic, in all columns that searches take."""
     base = build_paper_index(spark, root, encoder)
     work_dir = scratch_path(spark, "live-consumer")
     IX.consume_live(spark, table_path(root, "paper_messages"), work_dir, encoder)
     return IX.current_index(spark, base, work_dir)
 
 
+def consume_live_updates(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) -> DataFrame:
+    """The search index after consuming the live topic: live papers upserted into the base index."""
+    return live_index(spark, root, encoder).drop("update_date")
+
+
 def store_live_index(spark: SparkSession, root: str, path: str, encoder=DEFAULT_ENCODER) -> None:
     """Stores the index with the live papers in it, for searches to come."""
-    S.write_index(consume_live_updates(spark, root, encoder), path, "error")
+    S.write_index(live_index(spark, root, encoder), path, "error")
 
 
 def search_stored_index(spark: SparkSession, root: str, k: int = 5, encoder=DEFAULT_ENCODER, index_path: str | None = None) -> DataFrame:
@@ -65,6 +72,18 @@ def search_stored_index(spark: SparkSession, root: str, k: int = 5, encoder=DEFA
         "query_id", "rank", "id", "score", "title", "authors", "categories", "submitted", "origin")
 
 
+def alert_on_new_papers(spark: SparkSession, root: str, k: int = 5, encoder=DEFAULT_ENCODER, work_dir: str | None = None) -> DataFrame:
+    """Every new paper of the live topic that was among the k nearest to a logged question when it arrived.
+
+    ``work_dir`` keeps the state of the watch; a later run with the same folder goes on where the last one stopped.
+    """
+    base = build_paper_index(spark, root, encoder)
+    asked = S.question_vectors(questions(spark, root).select("query_id", "question", "since", "asked_at"), encoder)
+    work_dir = work_dir or scratch_path(spark, "question-watch")
+    AL.watch_topic(spark, table_path(root, "paper_messages"), work_dir, encoder, base, materialize(spark, asked.drop("question")), k)
+    return AL.alerts(spark, work_dir)
+
+
 def land_replay_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages consumed and messages dropped as invalid by one landing of the replay topic."""
     run_dir = TP.land_topic(spark, table_path(root, "paper_messages"), scratch_path(spark, "landed-replay"))
@@ -105,4 +124,4 @@ def live_update_run(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER) ->
     base = build_paper_index(spark, root, encoder)
     work_dir = scratch_path(spark, "live-consumer")
     IX.consume_live(spark, topic_path, work_dir, encoder)
-    return IX.current_index(spark, base, work_dir)
+    return IX.current_index(spark, base, work_dir).drop("update_date")

@@ -12,8 +12,8 @@ from paperlake.operators.search import index_rows
 from paperlake.sources.messages import first_per_id
 from paperlake.streaming.topic import FirstCopies, _batches, _write_batch, read_topic_stream, run_available
 
-LIVE_INDEX_COLUMNS = ("id", "title", "authors", "categories", "abstract", "submitted", "year", "embedding",
-                      "origin")
+LIVE_INDEX_COLUMNS = ("id", "title", "authors", "categories", "abstract", "submitted", "update_date", "year",
+                      "embedding", "origin")
 
 
 class IndexUpserts:
@@ -54,12 +54,14 @@ def consume_live(spark: SparkSession, topic_path: str, work_dir: str, encoder,
     run_available(stream, IndexUpserts(work_dir, encoder), os.path.join(work_dir, "checkpoint"))
 
 
-def current_index(spark: SparkSession, base_index: DataFrame, work_dir: str) -> DataFrame:
-    """The searchable index: base rows replaced or extended by the live updates."""
+def current_index(spark: SparkSession, base_index: DataFrame, work_dir: str, before: int | None = None) -> DataFrame:
+    """The searchable index: base rows replaced or extended by the live updates, or by those of batches ``before`` one."""
     base = base_index.withColumn("origin", F.lit("base")).select(*LIVE_INDEX_COLUMNS)
     updates = _batches(spark, os.path.join(work_dir, "index-updates"))
     if updates is None:
         return base
+    if before is not None:
+        updates = updates.filter(F.col("batch_id") < before)
     return upsert(base, first_per_id(updates).select(*LIVE_INDEX_COLUMNS))
 
 

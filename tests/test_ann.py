@@ -101,7 +101,7 @@ def test_chunked_scoring_is_exact(spark, vectors, monkeypatch):
     monkeypatch.setattr(KNN, "SCORE_CHUNK_ROWS", 7)
     want = brute_force(queries, index, 4)
     assert as_lists(ANN.ann_join(dfq, dfx, 4, num_candidates=10 ** 9, n_cells=3)) == want
-    assert as_lists(KNN.knn_join(dfq, dfx, 4)) == want
+    assert as_lists(KNN.knn_join(dfq, dfx, 4)) == as_lists(KNN.knn_join(dfq, dfx, 4, in_place_rows=0)) == want
 
 
 def test_recall_on_stored_vectors(spark, data_root):
@@ -168,6 +168,8 @@ def test_exact_search_ignores_partitioning(spark, vectors):
     from paperlake.operators.knn import knn_join
 
     dfq, dfx, _, _ = vectors
-    one = as_lists(knn_join(dfq.repartition(1), dfx.repartition(1), 4, query_block_rows=16, index_block_rows=64))
-    many = as_lists(knn_join(dfq.repartition(7), dfx.repartition(5), 4, query_block_rows=16, index_block_rows=64))
-    assert one == many
+    blocks = {"query_block_rows": 16, "index_block_rows": 64, "in_place_rows": 0}
+    one = as_lists(knn_join(dfq.repartition(1), dfx.repartition(1), 4, **blocks))
+    many = as_lists(knn_join(dfq.repartition(7), dfx.repartition(5), 4, **blocks))
+    in_place = as_lists(knn_join(dfq.repartition(7), dfx.repartition(5), 4))
+    assert one == many == in_place

@@ -66,3 +66,15 @@ def test_nearest_neighbour_merge_limits_before_the_shuffle(spark):
     limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
     assert any(line.rstrip().endswith("Partial") for line in limits), plan
     assert any(line.rstrip().endswith("Final") for line in limits), plan
+
+
+def test_search_for_few_questions_leaves_the_index_in_place(spark, tmp_path):
+    from paperlake.operators.knn import knn_join
+
+    q = spark.createDataFrame([(1, [1.0, 0.0])], "query_id bigint, embedding array<float>")
+    spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0])], "id string, embedding array<float>").write.parquet(str(tmp_path / "x"))
+    plan = plan_text(knn_join(q, spark.read.parquet(str(tmp_path / "x")), 1))
+    # Only hits are exchanged: the search runs below the first exchange, on the scan of the index.
+    below = plan[plan.rindex("Exchange"):]
+    assert "MapInPandas" in below and "FileScan parquet" in below and "embedding" not in plan[:plan.rindex("Exchange")]
+    assert "FlatMapCoGroupsInPandas" not in plan
