@@ -129,41 +129,50 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "q
                          F.col("_x").alias(out_index), "score")
 
 
-def ranks_of_own(queries: DataFrame, index: DataFrame, own: DataFrame, *, key: str = "id",
-                 vec: str = "embedding", query_block_rows: int = 8192,
-                 index_block_rows: int = 8192) -> DataFrame:
-    """Untruncated rank of each query's own index row: (id, rank, score).
-
-    ``own`` holds (id, own_score). rank = 1 + index rows ahead of the own row
-    (higher score, or equal score and smaller id); the own row never counts.
-    Each block pair emits one partial count per query, summed afterwards.
+def ranks_of_own(queries: DataFrame, index: DataFrame, own: DataFrame, *, key: str = "id", target: str = "id",
+                 vec: str = "embedding", query_block_rows: int = 8192, index_block_rows: int = 8192,
+                 in_place_rows: int = IN_PLACE_ROWS) -> DataFrame:
+    """Untruncated rank of each query's own index row: (key, rank, score).
+
+    ``target`` is the id of that row and ``own`` holds (key, own_score). rank =
+    1 + index rows ahead of the own row (higher score, or equal score and
+    smaller id); the own row never counts. Up to ``in_place_rows`` queries are
+    sent to the index, where each partition counts for all of them; more meet
+    it in blocks. The partial counts are summed.
     """
-    q = queries.select(key, vec).join(own.select(key, "own_score"), key)
-    x = index.select(key, vec)
-    qb = block_count(q, query_block_rows)
-    xb = block_count(x, index_block_rows)
+    names = [key, target, vec] if key != target else [key, vec]
+    q = queries.select(*names).join(own.select(key, "own_score"), key)
+    x = index.select(F.col("id").alias("_x"), F.col(vec).alias("_v"))
     schema = StructType([StructField("_q", q.schema[key].dataType), StructField("ahead", LongType())])
 
-    def kernel(qdf: pd.DataFrame, xdf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty:
-            return empty_frame(schema)
+    def ahead(qdf: pd.DataFrame, xdf: pd.DataFrame) -> np.ndarray:
+        counts = np.zeros(len(qdf), dtype=np.int64)
         if xdf.empty:
-            return pd.DataFrame({"_q": qdf[key].to_numpy(), "ahead": np.zeros(len(qdf), dtype=np.int64)})
-        xt = stack(xdf[vec]).T
-        x_ids = xdf[key].to_numpy()[None, :]
-        counts = []
+            return counts
+        xt, x_ids = stack(xdf["_v"]).T, xdf["_x"].to_numpy()[None, :]
         for start in range(0, len(qdf), SCORE_CHUNK_ROWS):
             sub = qdf.iloc[start:start + SCORE_CHUNK_ROWS]
             scores = round6(stack(sub[vec]) @ xt)
             own_s = sub["own_score"].to_numpy(dtype=np.float64)[:, None]
-            q_ids = sub[key].to_numpy()[:, None]
-            ahead = (scores > own_s) | ((scores == own_s) & (x_ids < q_ids))
-            ahead &= x_ids != q_ids
-            counts.append(ahead.sum(axis=1).astype(np.int64))
-        return pd.DataFrame({"_q": qdf[key].to_numpy(), "ahead": np.concatenate(counts)})
-
-    lhs, rhs = pair_blocks(q, x, key, key, qb, xb)
-    partial = lhs.cogroup(rhs).applyInPandas(kernel, schema)
+            before = scores > own_s
+            # Names are compared only where scores are equal; the own row has its own name.
+            rows, columns = np.nonzero(scores == own_s)
+            before[rows, columns] = x_ids[0, columns] < sub[target].to_numpy()[rows]
+            counts[start:start + len(sub)] = before.sum(axis=1)
+        return counts
+
+    sent = q.limit(in_place_rows + 1).toArrow().to_pandas() if in_place_rows else None
+    if sent is not None and len(sent) <= in_place_rows:
+        def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            yield pd.DataFrame({"_q": sent[key], "ahead": sum((ahead(sent, part) for part in parts), np.zeros(len(sent), dtype=np.int64))})
+
+        partial = x.mapInPandas(count, schema)
+    else:
+        def kernel(qdf: pd.DataFrame, xdf: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"_q": qdf[key], "ahead": ahead(qdf, xdf)}) if len(qdf) else empty_frame(schema)
+
+        lhs, rhs = pair_blocks(q, x, key, "_x", block_count(q, query_block_rows), block_count(x, index_block_rows))
+        partial = lhs.cogroup(rhs).applyInPandas(kernel, schema)
     counts = partial.groupBy("_q").agg(F.sum("ahead").alias("ahead"))
     return (counts.join(own.select(F.col(key).alias("_q"), "own_score"), "_q")
             .select(F.col("_q").alias(key), (F.col("ahead") + 1).cast("bigint").alias("rank"),

@@ -41,11 +41,15 @@ def write_index(index: DataFrame, path: str, mode: str = "overwrite") -> None:
     index.write.mode(mode).partitionBy("year").parquet(path)
 
 
+def questions_with_text(questions: DataFrame, text_col: str = "question") -> DataFrame:
+    """Questions whose text is neither null nor blank."""
+    usable = questions.filter(F.col(text_col).isNotNull() & (F.trim(F.col(text_col)) != ""))
+    return usable.filter(F.regexp_replace(F.col(text_col), r"(?U)\s+", "") != "")
+
+
 def question_vectors(questions: DataFrame, encoder, text_col: str = "question") -> DataFrame:
     """Questions with non-blank text, embedded as given (no trimming or case change)."""
-    usable = questions.filter(F.col(text_col).isNotNull() & (F.trim(F.col(text_col)) != ""))
-    usable = usable.filter(F.regexp_replace(F.col(text_col), r"(?U)\s+", "") != "")
-    return usable.withColumn("embedding", embed(F.col(text_col), encoder))
+    return questions_with_text(questions, text_col).withColumn("embedding", embed(F.col(text_col), encoder))
 
 
 def semantic_search(query_vectors: DataFrame, index: DataFrame, k: int = 5, since_col: str | None = None,

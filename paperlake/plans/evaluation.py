@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from paperlake.operators import ann as ANN
 from paperlake.operators import clustering as KM
 from paperlake.operators import evaluate as E
+from paperlake.operators import judged as JU
 from paperlake.operators import tfidf as TF
 from paperlake.functions.text import clean_text
+from paperlake.operators.search import questions_with_text
 from paperlake.plans.curation import curated_latest, raw_papers
-from paperlake.session import checkpointed
+from paperlake.session import checkpointed, scratch_path
+from paperlake.sources.reports import write_report
 from paperlake.tables import read_table
 
 
@@ -113,23 +116,17 @@ def tfidf_vectors(spark: SparkSession, root: str, max_features: int = 50000, sto
     return weights.select("id", "field", "term", "weight")
 
 
-def _field_vectors(spark: SparkSession, weights: DataFrame, papers: DataFrame):
-    """Title and abstract sparse vectors, aggregated and stored once for both fields."""
-    both = materialize(spark, TF.sparse_field_vectors(weights, papers))
-
-    def field(name):
-        # Fresh column identities per side, as the two sides are later joined.
-        return both.filter(F.col("field") == name).select(*[F.col(c).alias(c) for c in ("id", "terms", "weights")])
-
-    return field("title"), field("abstract")
+def _own_keyword_ranks(papers: DataFrame, weights: DataFrame) -> DataFrame:
+    """Rank of each paper's own abstract when its title is searched for by keywords."""
+    field = lambda name, *columns: weights.filter(F.col("field") == name).select(*columns, "term_no", "weight")
+    targets = papers.select(F.col("id").alias("query_id"), "id")
+    return TF.keyword_ranks(field("title", F.col("id").alias("query_id")), field("abstract", "id"), papers, targets)
 
 
 def tfidf_ranks(spark: SparkSession, papers: DataFrame, max_features: int = 50000):
     """(ranks, vocabulary size) of title-to-own-abstract retrieval with TF-IDF."""
     papers, vocab, weights = _tfidf(spark, papers, max_features)
-    titles, abstracts = _field_vectors(spark, weights, papers)
-    own = materialize(spark, TF.own_scores(titles, abstracts))
-    return TF.sparse_own_ranks(titles, abstracts, own), vocab.count()
+    return _own_keyword_ranks(papers, materialize(spark, weights)), vocab.count()
 
 
 def tfidf_retrieval_scores(spark: SparkSession, root: str, max_features: int = 50000) -> DataFrame:
@@ -193,11 +190,11 @@ def _tfidf_model_row(spark: SparkSession, papers: DataFrame, k: int, restarts: i
                      max_features: int) -> dict:
     start = time.perf_counter()
     papers_t, vocab, weights = _tfidf(spark, papers.select("id", "title", "abstract"), max_features)
-    titles, abstracts = _field_vectors(spark, weights, papers_t)
+    weights = materialize(spark, weights)
     elapsed = time.perf_counter() - start
     terms = vocab.count()
-    own = materialize(spark, TF.own_scores(titles, abstracts))
-    metrics = E.retrieval_metrics(TF.sparse_own_ranks(titles, abstracts, own)).first()
+    metrics = E.retrieval_metrics(_own_keyword_ranks(papers_t, weights)).first()
+    abstracts = materialize(spark, TF.sparse_field_vectors(weights, papers_t, ("abstract",)).select("id", "terms", "weights"))
     neighbours = TF.sparse_neighbours(abstracts, k)
     overlap = E.neighbour_category_overlap(neighbours, abstracts, papers, k).first()["overlap"]
     n_labels = papers.select("primary").distinct().count()
@@ -242,3 +239,23 @@ def compare_encoders(spark: SparkSession, root: str, encoders=None, n: int | Non
     return spark.createDataFrame([tuple(r[c] for c in ("model", "dim", "time_s", "overlap", "mrr", "recall_1",
                                                          "recall_10", "ndcg_10", "v_measure", "nmi"))
                                   for r in rows], COMPARISON_SCHEMA)
+
+
+def judged_search_quality(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """How well vectors and keywords find the papers that readers judged relevant, for each judged question.
+
+    The means of each method are also written as the report ``search_quality``.
+    """
+    latest = _field(spark, root, "abstract")
+    texts = E.paper_texts(raw_papers(spark, root)).select("id", clean_text("abstract").alias("abstract"))
+    papers = materialize(spark, latest.join(texts, "id"))
+    asked = questions_with_text(read_table(spark, root, "questions")).select("query_id", "question")
+    asked = asked.join(read_table(spark, root, "question_vectors"), "query_id")
+    relevant = JU.relevant_papers(read_table(spark, root, "judgements")).join(papers.select("id"), "id", "left_semi")
+    relevant = materialize(spark, relevant.join(asked.select("query_id"), "query_id", "left_semi").select("query_id", "id"))
+    asked = materialize(spark, asked.join(relevant.select("query_id").distinct(), "query_id", "left_semi"))
+    ranks = (JU.vector_ranks(asked, papers, relevant).withColumn("method", F.lit("vectors"))
+             .unionByName(JU.question_keyword_ranks(asked, papers, relevant).withColumn("method", F.lit("keywords"))))
+    quality = materialize(spark, JU.quality_by_question(ranks))
+    write_report(JU.quality_by_method(quality), report_dir or scratch_path(spark, "search-quality"), "search_quality", order=["method"])
+    return quality

@@ -155,11 +155,10 @@ def kpi_report(spark: SparkSession, root: str, categories=None, out_dir: str | N
                      ["_o", "year"])
     finally:
         base.unpersist()
-    reader = spark.read.option("header", "true")
-    cy = reader.schema("category string, year int, count bigint").csv(f"{out_dir}/category_year_counts{suffix}")
-    ta = reader.schema("author string, count bigint").csv(f"{out_dir}/top_authors{suffix}")
-    kt = reader.schema("keyword string, year int, paper_count bigint, avg_citations double, "
-                       "reliable boolean").csv(f"{out_dir}/keyword_trends{suffix}")
+    report = lambda name, schema: read_report(spark, out_dir, name, suffix, schema)
+    cy = report("category_year_counts", "category string, year int, count bigint")
+    ta = report("top_authors", "author string, count bigint")
+    kt = report("keyword_trends", "keyword string, year int, paper_count bigint, avg_citations double, reliable boolean")
     null_d = F.lit(None).cast("double")
     null_b = F.lit(None).cast("boolean")
     return (cy.select(F.lit("category_year_counts").alias("report"), F.col("category").alias("label"),

@@ -40,6 +40,7 @@ def query_functions() -> dict:
         "sample_papers": evaluation.sample_papers,
         "approximate_search": evaluation.approximate_search,
         "kmeans_clusters": evaluation.kmeans_clusters,
+        "judged_search_quality": evaluation.judged_search_quality,
         "compare_encoders": evaluation.compare_encoders,
         "cluster_scores": evaluation.cluster_scores,
         "tfidf_vectors": evaluation.tfidf_vectors,
