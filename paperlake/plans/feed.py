@@ -12,7 +12,7 @@ from paperlake.plans.curation import curated_papers
 from paperlake.plans.evaluation import materialize
 from paperlake.session import scratch_path
 from paperlake.sources import feeds as FS
-from paperlake.sources.messages import topic_messages
+from paperlake.sources.messages import publish
 from paperlake.tables import read_table
 
 DEFAULT_POLL_DATE = dt.date(2024, 7, 1)
@@ -67,16 +67,10 @@ def publish_live_messages(spark: SparkSession, emitted: DataFrame, topic_path: s
     largest offset already in the landing, so consumers that keep the first
     copy per id see the order in which entries were published.
     """
-    from pyspark.errors import AnalysisException
-
-    try:
-        last = spark.read.parquet(topic_path).agg(F.max("seq")).first()[0] or 0
-    except AnalysisException:
-        last = 0
     ordered = emitted.orderBy("poll_date", "published", "id")
     papers = (ordered.withColumn("submitted", F.to_date("published"))
               .withColumn("update_date", F.date_format("update_date", "yyyy-MM-dd")))
-    topic_messages(papers, last + 1, topic).write.mode("append").parquet(topic_path)
+    publish(papers, topic_path, topic)
 
 
 def _one_poll(spark: SparkSession, root: str, poll_date: dt.date, cutoffs: DataFrame):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paperlake.plans import answers, curation, evaluation, experts, feed, kpi, search, statements, streams
+from paperlake.plans import answers, curation, evaluation, experts, feed, kpi, refresh, search, statements, streams
 
 
 def query_functions() -> dict:
@@ -30,6 +30,7 @@ def query_functions() -> dict:
         "author_name_variants": kpi.author_name_variants,
         "kpi_report": kpi.kpi_report,
         "kpi_report_subset": kpi.kpi_report_subset,
+        "refresh_trend_reports": refresh.refresh_trend_reports,
         "latest_paper_vectors": evaluation.latest_paper_vectors,
         "nearest_neighbours": evaluation.nearest_neighbours,
         "relevant_ranks": evaluation.relevant_ranks,

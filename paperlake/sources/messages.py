@@ -7,7 +7,8 @@ UTF-8 without a Python stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paperlake.schemas import PAPER_FIELDS
@@ -81,3 +82,15 @@ def topic_messages(papers: DataFrame, first_seq: int, topic: str) -> DataFrame:
     return encode_messages(papers).select(
         (F.lit(first_seq) + F.monotonically_increasing_id()).alias("seq"), F.lit(topic).alias("topic"),
         F.current_timestamp().alias("ts"), "value")
+
+
+def publish(papers: DataFrame, topic_path: str, topic: str) -> int:
+    """Appends one message per row of ``papers`` to a topic stored as Parquet, after its last offset; returns their number."""
+    try:
+        last = papers.sparkSession.read.parquet(topic_path).agg(F.max("seq")).first()[0] or 0
+    except AnalysisException:
+        last = 0
+    messages = topic_messages(papers, last + 1, topic)
+    counted = Observation()
+    messages.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(topic_path)
+    return counted.get["n"]

@@ -42,12 +42,12 @@ def write_report(df: DataFrame, folder: str, name: str, suffix: str = "", order=
         out = out.sortWithinPartitions(*order)
     # Helper columns (leading underscore) may order the rows but are not written.
     out = out.drop(*[c for c in out.columns if c.startswith("_")])
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    out.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
     return path
 
 
 def read_report(spark: SparkSession, folder: str, name: str, suffix: str = "", schema=None) -> DataFrame:
-    # Quoted values may hold line breaks.
-    reader = spark.read.option("header", "true").option("multiLine", "true")
+    # Quoted values may hold line breaks, and backslashes stand for themselves.
+    reader = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(report_path(folder, name, suffix))

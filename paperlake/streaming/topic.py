@@ -182,16 +182,21 @@ class LandPapers:
 
 
 def land_topic(spark: SparkSession, topic_path: str, out_root: str, topic: str = "replay",
-               max_files_per_trigger: int | None = None) -> str:
+               max_files_per_trigger: int | None = None, expected: int | None = None) -> str:
     """Land a whole topic from the earliest message into a new run folder and stop when caught up.
 
     Each run starts from the earliest offset with its own checkpoint and
     writes a new ``run-*`` folder. Once complete, it is recorded as the current
-    landing (:func:`current_landing`); earlier folders are left alone.
+    landing (:func:`current_landing`); earlier folders are left alone. With
+    ``expected``, a landing of fewer messages raises an error instead.
     """
     run_dir = os.path.join(out_root, f"run-{uuid.uuid4().hex[:12]}")
     stream = read_topic_stream(spark, topic_path, max_files_per_trigger=max_files_per_trigger)
     run_available(stream, LandPapers(run_dir, topic), os.path.join(run_dir, "_checkpoint"))
+    if expected is not None:
+        consumed = landing_counts(spark, run_dir).first()["consumed"]
+        if consumed < expected:
+            raise RuntimeError(f"{run_dir} holds {consumed} of {expected} messages")
     done = spark.range(1).select(F.lit(run_dir).alias("run"), F.current_timestamp().alias("landed_at"))
     done.write.mode("append").parquet(os.path.join(out_root, "landings"))
     return run_dir
