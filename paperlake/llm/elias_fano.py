@@ -8,6 +8,7 @@ the largest. The place of every 64th set bit is kept too, so one value is found
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -63,6 +64,14 @@ class EliasFano:
         place = np.flatnonzero(bits[mark % 8:])[i % _EVERY] + mark
         return self.base + (int(place - i) << self.low) + int(self._lows(i, i + 1)[0])
 
+    def __iter__(self) -> Iterator[int]:
+        """All values in order, read from one marked place to the next."""
+        for first in range(0, self.count, _EVERY):
+            last, mark = min(self.count, first + _EVERY), int(self.marks[first // _EVERY])
+            end = int(self.marks[first // _EVERY + 1]) if last < self.count else 8 * len(self.high)
+            places = np.flatnonzero(np.unpackbits(self.high[mark // 8:end // 8 + 1], bitorder="little")[mark % 8:])[:last - first] + mark
+            yield from (self.base + ((places - np.arange(first, last)) << self.low) + self._lows(first, last)).tolist()
+
     def values(self) -> np.ndarray:
         if not self.count:
             return np.zeros(0, np.int64)

@@ -69,6 +69,9 @@ def document_lengths(files: DataFrame, end_id: int, width: int = 2, block_bytes:
     marks = F.transform("ends", lambda end: F.struct(end.alias("end"), F.lit(True).alias("closed")))
     marks = F.when(F.col("file_end") > left_open, F.concat(marks, F.array(F.struct((F.col("file_end") - 1).alias("end"), F.lit(False).alias("closed"))))).otherwise(marks)
     starts = F.concat(F.array("open_since"), F.transform("ends", lambda end: end + 1))
-    rows = joined.select("path", "place_before", starts.alias("starts"), F.posexplode(marks).alias("i", "mark"))
-    start = F.get("starts", F.col("i"))
-    return rows.select("path", (F.col("place_before") + F.col("i")).alias("place"), start.alias("start"), (F.col("mark.end") - start + 1).alias("n_tokens"), "mark.closed")
+    # Each end gets its start before the rows part, so a row carries nothing of the others.
+    marked = joined.select("path", "place_before", marks.alias("marks"), starts.alias("starts"))
+    both = F.arrays_zip("marks", F.slice("starts", F.lit(1), F.size("marks")).alias("start"))
+    rows = marked.select("path", "place_before", F.posexplode(both).alias("i", "both"))
+    start = F.col("both.start")
+    return rows.select("path", (F.col("place_before") + F.col("i")).alias("place"), start.alias("start"), (F.col("both.marks.end") - start + 1).alias("n_tokens"), "both.marks.closed")

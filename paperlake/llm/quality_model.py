@@ -132,6 +132,11 @@ def fit(texts: list[str], labels: list[int], seed: int = 0, epochs: int = 30, ba
     return model
 
 
+def is_blank(model: PassageModel) -> bool:
+    """Whether a model was fitted without any text, so that it can't tell documents apart."""
+    return not any(w.any() for w in model.weights.values())
+
+
 def fit_documents(docs: DataFrame, labels: DataFrame, limit: int = FIT_DOCUMENTS, seed: int = 0) -> PassageModel:
     """Fits a model on the texts of ``docs`` (doc_id, text) with a label in ``labels`` (doc_id, quality).
 

@@ -12,6 +12,7 @@ The array is cut into blocks, each a row of a Parquet folder that any store can
 | ends | Elias-Fano: for each document, the ids of the block up to its end |
 | doc_ids | Elias-Fano: the ids of the documents, ascending; those without one come first |
 | n_unnamed | documents without an id |
+| first_id, last_id | the smallest and the largest id, by which readers skip blocks |
 
 Documents are whole within a block and ascend by doc_id over the array. Repeated ids keep a fixed order by content.
 """
@@ -21,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from paperlake.llm.byte_text import buffer_of
 from paperlake.llm.elias_fano import EliasFano
 from paperlake.llm.unit_codes import PartEncoder
 
-_BLOCKS = "part int, place long, start long, n_ids long, width int, ids binary, ends binary, doc_ids binary, n_unnamed long"
+_BLOCKS = "part int, place long, start long, n_ids long, width int, ids binary, ends binary, doc_ids binary, n_unnamed long, first_id long, last_id long"
 _TOGETHER = 4096
 
 
@@ -114,6 +116,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
                     "part": pa.array([part], pa.int32()), "place": [place], "start": [start], "n_ids": [len(ids)],
                     "width": pa.array([int(kind[2])], pa.int32()), "ids": [ids.astype(kind).tobytes()],
                     "ends": [EliasFano.of(ends).to_bytes()], "doc_ids": [EliasFano.of(known).to_bytes()], "n_unnamed": [own.null_count],
+                    "first_id": pa.array(known[:1] if len(known) else [None], pa.int64()), "last_id": pa.array(known[-1:] if len(known) else [None], pa.int64()),
                 })
                 place, start = place + 1, start + len(ids)
 
@@ -136,11 +139,10 @@ def _with_offsets(spark: SparkSession, path: str) -> DataFrame:
 def _documents(block: dict) -> Iterator[tuple[int | None, int, np.ndarray]]:
     """doc_id, start in the whole array and ids of each document of a block."""
     ids = np.frombuffer(block["ids"], f"<u{block['width']}")
-    ends = EliasFano.from_bytes(block["ends"]).values().tolist()
-    names = [None] * block["n_unnamed"] + EliasFano.from_bytes(block["doc_ids"]).values().tolist()
-    first = block["before"] + block["start"]
-    for name, begin, end in zip(names, [0, *ends], ends):
+    first, begin = block["before"] + block["start"], 0
+    for name, end in zip(chain(repeat(None, block["n_unnamed"]), EliasFano.from_bytes(block["doc_ids"])), EliasFano.from_bytes(block["ends"])):
         yield name, first + begin, ids[begin:end]
+        begin = end
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -168,8 +170,8 @@ def document_checksums(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_document(spark: SparkSession, path: str, doc_id: int) -> np.ndarray | None:
-    """The ids of one document, or None: two selects give its place, so the other boundaries stay unread."""
-    for block in spark.read.schema(_BLOCKS).parquet(path).toLocalIterator():
+    """The ids of one document, or None. Only its block is read, and there two selects give its place, so the other boundaries stay unread."""
+    for block in spark.read.schema(_BLOCKS).parquet(path).where(F.lit(doc_id).between(F.col("first_id"), F.col("last_id"))).toLocalIterator():
         names = EliasFano.from_bytes(block.doc_ids)
         low, high = 0, names.count
         while low < high:

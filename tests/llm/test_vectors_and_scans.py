@@ -42,3 +42,19 @@ def test_document_ends_across_blocks(spark, tmp_path):
         cuts = [0, *ends.tolist()] + [len(ids)] * int(len(ids) > (ends[-1] if len(ends) else 0))
         expected = [(i, a, b - a, i < len(ends)) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         assert sorted(tuple(row)[1:] for row in found if row.path.endswith("/" + name)) == expected
+
+
+def test_time_of_the_scan_grows_with_the_documents(spark, tmp_path):
+    import time
+
+    def seconds(documents):
+        (tmp_path / str(documents)).mkdir()
+        (tmp_path / str(documents) / "ids").write_bytes(np.tile(np.array([1, 2, 0], "<u2"), documents).tobytes())
+        start = time.perf_counter()
+        found = document_lengths(flat_files(spark, str(tmp_path / str(documents))), end_id=0)
+        assert found.where("n_tokens = 3").count() == documents
+        return time.perf_counter() - start
+
+    seconds(1000)
+    # A hundred times as many documents in one block take seconds, not hours.
+    assert seconds(200_000) < 60
