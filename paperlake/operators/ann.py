@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructField, StructType
 
 from paperlake.functions.vectors import empty_frame, round6, stack, top_k_rows
+from paperlake.operators import cell_tree as CT
 from paperlake.operators.knn import SCORE_CHUNK_ROWS
 from paperlake.session import checkpointed
 
-# Upper bound on the number of cells; the centre matrix shipped to every
-# probing task is at most MAX_CELLS x dim doubles.
+# Up to this many cells have their centres in one matrix that every probing
+# task holds; more are kept in two levels.
 MAX_CELLS = 4096
 MAX_CENTRE_BYTES = 64 * 1024 * 1024
 
@@ -44,7 +45,7 @@ def default_candidates(k: int) -> int:
 def default_cells(rows: int, num_candidates: int) -> int:
     """Cells of about half the budget each: a query then probes two or three cells,
     which keeps recall high when its neighbours straddle a cell border."""
-    return max(1, min(MAX_CELLS, math.ceil(2 * rows / num_candidates)))
+    return max(1, math.ceil(2 * rows / num_candidates))
 
 
 def train_cells(index: DataFrame, n_cells: int, *, vec: str = "embedding", seed: int = 42,
@@ -78,7 +79,7 @@ def assign_cells(index: DataFrame, centres: np.ndarray, *, vec: str = "embedding
     def nearest(vectors: pd.Series) -> pd.Series:
         if len(vectors) == 0:
             return pd.Series([], dtype=np.int32)
-        return pd.Series(_nearest_cells(stack(vectors), centres)[:, 0].astype(np.int32))
+        return pd.Series(CT.distances(stack(vectors), centres).argmin(axis=1).astype(np.int32))
 
     return index.withColumn("cell", nearest(F.col(vec)))
 
@@ -126,22 +127,25 @@ def _cell_blocks(probes: DataFrame, cells: DataFrame, query_block_rows: int, ind
 def ann_join(queries: DataFrame, index: DataFrame, k: int, *, num_candidates: int | None = None,
              n_cells: int | None = None, centres: np.ndarray | None = None, query_id: str = "query_id",
              index_id: str = "id", vec: str = "embedding", seed: int = 42,
-             query_block_rows: int = 8192, index_block_rows: int = 8192) -> DataFrame:
+             query_block_rows: int = 8192, index_block_rows: int = 8192, flat_cells: int = MAX_CELLS) -> DataFrame:
     """Approximate top-k per query: (query_id, rank, id, score), ranked by score desc, id asc.
 
     ``queries`` and ``index`` should be stored (checkpointed) inputs, since
     both are scanned more than once. ``centres`` skips training and uses the
-    given cells.
+    given cells. More than ``flat_cells`` cells are kept in two levels.
     """
     num_candidates = num_candidates or default_candidates(k)
     q = queries.select(query_id, vec).filter(F.col(vec).isNotNull())
     x = index.select(F.col(index_id).alias("_x"), F.col(vec).alias("_xv")).filter(F.col("_xv").isNotNull())
+    two_levels = False
     if centres is None:
         rows = x.count()
         if rows == 0:
             return _empty(queries.sparkSession, q.schema[query_id].dataType, index.schema[index_id].dataType,
                           query_id, index_id)
-        centres = train_cells(x.withColumnRenamed("_xv", vec), min(n_cells or default_cells(rows, num_candidates), rows),
+        n_cells = min(n_cells or default_cells(rows, num_candidates), rows)
+        two_levels = n_cells > flat_cells
+        centres = train_cells(x.withColumnRenamed("_xv", vec), CT.parts_for(n_cells, flat_cells) if two_levels else n_cells,
                               vec=vec, seed=seed)
     # The cell of every index row is computed once and stored, as both the
     # cell sizes and the scoring read it.
@@ -149,9 +153,13 @@ def ann_join(queries: DataFrame, index: DataFrame, k: int, *, num_candidates: in
     # One count per cell (at most MAX_CELLS rows) sizes the probing budget.
     counted = {r["cell"]: r["n"] for r in cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
     sizes = np.asarray([counted.get(c, 0) for c in range(len(centres))], dtype=np.int64)
-    probes = checkpointed(probe_cells(q, centres, sizes, num_candidates, query_id=query_id, vec=vec))
-    # At most one row per cell, so broadcasting it is bounded by MAX_CELLS.
-    blocks = F.broadcast(_cell_blocks(probes, cells, query_block_rows, index_block_rows))
+    wide = num_candidates * (CT.WIDER if two_levels else 1)
+    probes = checkpointed(probe_cells(q, centres, sizes, wide, query_id=query_id, vec=vec))
+    if two_levels:
+        cells, placed = CT.plant_cells(cells.withColumnRenamed("cell", "part"), n_cells, seed)
+        near = CT.probe_tree(probes.withColumnRenamed("cell", "part"), placed, num_candidates, query_id, vec)
+        probes = checkpointed(near.join(q, query_id))
+    blocks = _cell_blocks(probes, cells, query_block_rows, index_block_rows)
 
     lhs = (probes.join(blocks, "cell")
            .withColumn("_qb", F.pmod(F.xxhash64(query_id), F.col("_qblocks")).cast("int"))

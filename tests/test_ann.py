@@ -173,3 +173,22 @@ def test_exact_search_ignores_partitioning(spark, vectors):
     many = as_lists(knn_join(dfq.repartition(7), dfx.repartition(5), 4, **blocks))
     in_place = as_lists(knn_join(dfq.repartition(7), dfx.repartition(5), 4))
     assert one == many == in_place
+
+
+def test_two_levels_of_cells(spark, vectors):
+    dfq, dfx, queries, index = vectors
+    # With room for all rows, the answer is exact; with a budget, most of it is found.
+    assert as_lists(ANN.ann_join(dfq, dfx, 5, num_candidates=10 ** 9, n_cells=30, flat_cells=8)) == brute_force(queries, index, 5)
+    got, want = as_lists(ANN.ann_join(dfq, dfx, 5, num_candidates=100, n_cells=30, flat_cells=8)), brute_force(queries, index, 5)
+    assert np.mean([len({x for x, _ in want[q]} & {x for x, _ in got[q]}) / 5 for q in want]) >= 0.9
+
+
+def test_recall_of_two_levels_on_stored_vectors(spark, data_root):
+    from paperlake.operators.knn import knn_join
+    from paperlake.plans import evaluation as EV
+
+    root = f"{data_root}/sf0.1"
+    abstracts = EV.abstract_vectors(spark, root)
+    titles = EV.materialize(spark, EV.latest_paper_vectors(spark, root).filter("field = 'title'").select(F.col("id").alias("query_id"), "embedding"))
+    found = ANN.ann_join(titles, abstracts, 10, num_candidates=300, flat_cells=2)
+    assert ANN.recall_at_k(found, knn_join(titles, abstracts, 10)).first()["recall"] >= 0.9
