@@ -98,7 +98,7 @@ def poll_cutoffs(entries: DataFrame, initial: DataFrame) -> DataFrame:
 def new_entries(entries: DataFrame, cutoffs: DataFrame, targets=TARGET_CATEGORIES) -> DataFrame:
     """Entries published strictly after their page category's cutoff in that poll, merged per id."""
     dated = entries if "poll_date" in entries.columns else with_poll_date(entries)
-    eligible = (dated.join(F.broadcast(cutoffs.select("poll_date", "category", "cutoff")), ["poll_date", "category"])
+    eligible = (dated.join(cutoffs.select("poll_date", "category", "cutoff"), ["poll_date", "category"])
                 .filter(F.col("published") > F.col("cutoff")))
     return merge_polls(eligible, targets).drop("copies")
 

@@ -101,8 +101,9 @@ class QuestionWatch(IndexUpserts):
         """The batch's papers that no earlier batch brought, with offset and time, numbered by ``part`` in runs of at most ``ARRIVALS``."""
         updates = spark.read.parquet(os.path.join(self.updates, f"batch_id={batch_id}"))
         times = spark.read.parquet(os.path.join(self.provenance, f"batch_id={batch_id}")).select("id", "ts")
-        earlier = _batches(spark, self.updates).filter(F.col("batch_id") < batch_id).select("id")
-        new = checkpointed(updates.join(times, "id").join(earlier, "id", "left_anti").select("id", "title", "seq", "ts", F.unix_date("submitted").cast("double").alias("submitted"), "embedding"))
+        earlier = self.first.ids.before(batch_id, updates)
+        updates = updates if earlier is None else updates.join(earlier.select("id"), "id", "left_anti")
+        new = checkpointed(updates.join(times, "id").select("id", "title", "seq", "ts", F.unix_date("submitted").cast("double").alias("submitted"), "embedding"))
         runs = -(-new.count() // ARRIVALS)
         borders = new.approxQuantile("seq", [i / runs for i in range(1, runs)], 0.0) if runs > 1 else []
         return new.withColumn("part", sum([(F.col("seq") > border).cast("int") for border in borders], F.lit(0)))

@@ -1,88 +1,54 @@
 """The live feed update as a stream over landed poll pages.
 
-The high-water mark of each category is operator state: pages are parsed,
-their entries grouped by polled category, and ``applyInPandasWithState``
-walks each category's polls of the micro-batch in date order, emitting the
-entries published strictly after the current mark and raising the mark to
-the newest published time seen. The state is versioned with the query's
-checkpoint, so a restart continues from the saved marks and a retried batch
-starts again from the marks before it. A mark is per category, which Spark's
-single watermark cannot express, and it never expires.
-
-Entries of one poll that reach the same paper id through several categories
-are merged per micro-batch (the last category wins); emitted rows, their
-topic messages and the marks are written to the batch's own folder.
-
-All pages of one poll must arrive in the same micro-batch (land one file
-per poll), as a poll's cutoff is the mark before the poll.
+Each category has a high-water mark, the newest published time seen so far, and a poll brings the entries published strictly after the
+mark before it. A mark is per category, which Spark's single watermark cannot express, and it never expires. Marks come from the newest
+time of each category and poll, which are few rows; entries only join the cutoffs that follow from them.
+
+Entries of one poll that reach the same paper id through several categories are merged per micro-batch (the last category wins); emitted
+rows, their topic messages and the marks are written to the batch's own folder. A batch that runs again starts from the marks before it.
+
+All pages of one poll must arrive in the same micro-batch (land one file per poll), as a poll's cutoff is the mark before the poll.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paperlake.operators import feed as FD
+from paperlake.session import checkpointed
 from paperlake.sources import feeds as FS
 from paperlake.sources.messages import topic_messages
 from paperlake.streaming.topic import _batches, _write_batch, read_topic_stream, run_available
 
-CUTOFF_SCHEMA = "category string, cutoff timestamp"
-STATE_SCHEMA = "mark timestamp"
-STEP_SCHEMA = ("kind string, poll_date date, id string, category string, title string, authors string, "
-               "categories string, abstract string, published timestamp, update_date date, page_id bigint, "
-               "entry_no int, high_water timestamp")
-_STEP_COLUMNS = [c.split(" ")[0] for c in STEP_SCHEMA.split(", ")]
-
-
-def _as_time(value):
-    return None if value is None or pd.isna(value) else pd.Timestamp(value)
-
 
-def advance_marks(key, frames, state):
-    """Per category: the entries of each poll after the mark before it, then the new mark.
+class PollBatch:
+    """foreachBatch step: find a batch's new entries, merge them per poll and id, publish them, record the marks.
 
-    The first time a category is seen its mark is the initial cutoff carried
-    on its rows (none if there is no cutoff: nothing is emitted, but a mark
-    is recorded).
+    ``initial`` holds (category, cutoff) per target category, which counts until a category has a mark of its own.
     """
-    entries = pd.concat(list(frames), ignore_index=True)
-    if state.exists:
-        mark = _as_time(state.get[0])
-    else:
-        mark = _as_time(entries["cutoff"].iloc[0]) if len(entries) else None
-    emitted = []
-    for _, poll in entries.sort_values("poll_date", kind="stable").groupby("poll_date", sort=True):
-        if mark is not None:
-            emitted.append(poll[poll["published"] > mark])
-        newest = _as_time(poll["published"].max())
-        if newest is not None and (mark is None or newest > mark):
-            mark = newest
-    state.update((None if mark is None else mark.to_pydatetime(),))
-    rows = pd.concat(emitted, ignore_index=True) if emitted else entries.iloc[0:0]
-    rows = rows.assign(kind="entry", high_water=pd.NaT)
-    mark_row = pd.DataFrame({"kind": ["mark"], "category": [key[0]], "high_water": [mark]})
-    yield pd.concat([rows, mark_row], ignore_index=True).reindex(columns=_STEP_COLUMNS)
-
 
-class PollBatch:
-    """foreachBatch step: merge a batch's new entries per poll and id, publish them, record the marks."""
-
-    def __init__(self, work_dir: str):
+    def __init__(self, work_dir: str, initial: DataFrame):
+        self.initial = initial
         self.emitted = os.path.join(work_dir, "emitted")
         self.topic = os.path.join(work_dir, "topic")
         self.marks = os.path.join(work_dir, "marks")
 
-    def __call__(self, steps: DataFrame, batch_id: int) -> None:
-        spark = steps.sparkSession
-        steps = steps.persist()
+    def _marks_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        saved = _batches(spark, self.marks)
+        if saved is None:
+            return self.initial
+        newest = saved.filter(F.col("batch_id") < batch_id).groupBy("category").agg(F.max("high_water").alias("_mark"))
+        return self.initial.join(newest, "category", "left").select("category", F.coalesce("_mark", "cutoff").alias("cutoff"))
+
+    def __call__(self, pages: DataFrame, batch_id: int) -> None:
+        spark = pages.sparkSession
+        entries = FD.with_poll_date(FS.feed_entries(FS.parse_pages(pages))).persist()
         try:
-            entries = steps.filter(F.col("kind") == "entry")
-            emitted = FD.merge_polls(entries).select("poll_date", *FD.ENTRY_COLUMNS).persist()
+            cutoffs = checkpointed(FD.poll_cutoffs(entries, self._marks_before(spark, batch_id)))
+            emitted = FD.new_entries(entries, cutoffs).select("poll_date", *FD.ENTRY_COLUMNS).persist()
             _write_batch(emitted, self.emitted, batch_id)
             published = _batches(spark, self.topic, exclude=batch_id)
             last = (published.agg(F.max("seq")).first()[0] if published is not None else None) or 0
@@ -91,12 +57,11 @@ class PollBatch:
                       .withColumn("update_date", F.date_format("update_date", "yyyy-MM-dd")))
             _write_batch(topic_messages(papers, last + 1, "live"), self.topic, batch_id)
             # Marks last: a failure before this point re-emits instead of losing entries.
-            marks = (steps.filter((F.col("kind") == "mark") & F.col("high_water").isNotNull())
-                     .select("category", "high_water", F.current_timestamp().alias("saved_at")))
-            _write_batch(marks, self.marks, batch_id)
+            marks = cutoffs.groupBy("category").agg(F.max("new_mark").alias("high_water")).filter("high_water is not null")
+            _write_batch(marks.withColumn("saved_at", F.current_timestamp()), self.marks, batch_id)
             emitted.unpersist()
         finally:
-            steps.unpersist()
+            entries.unpersist()
 
 
 def feed_update_stream(spark: SparkSession, pages_path: str, work_dir: str, initial: DataFrame,
@@ -105,17 +70,10 @@ def feed_update_stream(spark: SparkSession, pages_path: str, work_dir: str, init
 
     ``initial`` holds (category, cutoff) per target category, used the first
     time a category is seen; restarts on the same ``work_dir`` continue from
-    the marks kept in the query's state.
+    the marks stored there.
     """
-    # One (category, cutoff) row per target category: a bounded broadcast.
-    cutoffs = F.broadcast(initial.select("category", "cutoff"))
     pages = read_topic_stream(spark, pages_path, max_files_per_trigger=max_files_per_trigger)
-    entries = FD.with_poll_date(FS.feed_entries(FS.parse_pages(pages)))
-    steps = (entries.join(cutoffs, "category")
-             .groupBy("category")
-             .applyInPandasWithState(advance_marks, STEP_SCHEMA, STATE_SCHEMA, "append",
-                                     GroupStateTimeout.NoTimeout))
-    run_available(steps, PollBatch(work_dir), os.path.join(work_dir, "checkpoint"))
+    run_available(pages, PollBatch(work_dir, checkpointed(initial.select("category", "cutoff"))), os.path.join(work_dir, "checkpoint"))
     emitted = _batches(spark, os.path.join(work_dir, "emitted"))
     if emitted is None:
         return spark.createDataFrame([], "poll_date date, id string, category string, title string, "

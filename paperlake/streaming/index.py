@@ -56,6 +56,8 @@ def consume_live(spark: SparkSession, topic_path: str, work_dir: str, encoder,
 
 def current_index(spark: SparkSession, base_index: DataFrame, work_dir: str, before: int | None = None) -> DataFrame:
     """The searchable index: base rows replaced or extended by the live updates, or by those of batches ``before`` one."""
+    if "update_date" not in base_index.columns:
+        base_index = base_index.withColumn("update_date", F.lit(None).cast("date"))
     base = base_index.withColumn("origin", F.lit("base")).select(*LIVE_INDEX_COLUMNS)
     updates = _batches(spark, os.path.join(work_dir, "index-updates"))
     if updates is None:

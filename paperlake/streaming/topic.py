@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from paperlake.session import prepare_session
 from paperlake.functions.text import matched_targets
 from paperlake.sources.messages import decode_messages, first_per_id
 
+# Batches between two snapshots of the ids seen so far, and the files each is spread over.
+SNAPSHOT_EVERY, SNAPSHOT_BUCKETS = 32, 64
+
 
 def stream_source_path(path: str) -> str:
     """A directory as is; a single file as a one-file glob, since file streams need one of both."""
@@ -59,6 +63,56 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
 
 
+class SeenIds:
+    """The ids in a log of first copies, with their smallest offset, at a cost that doesn't grow with the number of batches.
+
+    Every so many batches their ids are merged into a snapshot, a table in buckets by id. A batch reads the buckets that its own ids fall into,
+    and the few batches since the snapshot. The batch that a snapshot is due in writes it, so later ones find it complete.
+    """
+
+    def __init__(self, log_path: str, every: int = SNAPSHOT_EVERY, buckets: int = SNAPSHOT_BUCKETS):
+        self.log_path, self.every = log_path, every
+        self.bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+
+    def _logged(self, spark: SparkSession, first: int, last: int) -> DataFrame | None:
+        """(id, seq) of the batches from ``first`` to before ``last``; other folders stay unread."""
+        if first >= last:
+            return None
+        names = ",".join(map(str, range(first, last)))
+        try:
+            return spark.read.parquet(os.path.join(self.log_path, f"batch_id={{{names}}}")).select("id", "seq")
+        except AnalysisException:
+            return None
+
+    def _snapshot(self, spark: SparkSession, upto: int, due: bool) -> DataFrame | None:
+        """(id, seq, bucket) of all batches before ``upto``, written anew if it is ``due`` or missing."""
+        if not upto:
+            return None
+        path = os.path.join(f"{self.log_path}-ids", f"upto={upto}")
+        if not due:
+            try:
+                return spark.read.parquet(path)
+            except AnalysisException:
+                pass
+        before = self._snapshot(spark, upto - self.every, False)
+        parts = [p.select("id", "seq") for p in (before, self._logged(spark, upto - self.every, upto)) if p is not None]
+        if not parts:
+            return None
+        ids = reduce(DataFrame.unionByName, parts).groupBy("id").agg(F.min("seq").alias("seq"))
+        ids.withColumn("bucket", self.bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        return spark.read.parquet(path)
+
+    def before(self, batch_id: int, ids: DataFrame) -> DataFrame | None:
+        """(id, seq) from earlier batches for all of ``ids`` (id) that they hold, among others; None before the first batch."""
+        spark, last = ids.sparkSession, batch_id // self.every * self.every
+        snapshot = self._snapshot(spark, last, batch_id == last)
+        if snapshot is not None:
+            touched = [row.bucket for row in ids.select(self.bucket.alias("bucket")).distinct().collect()]
+            snapshot = snapshot.filter(F.col("bucket").isin(touched)).select("id", "seq")
+        parts = [p for p in (snapshot, self._logged(spark, last, batch_id)) if p is not None]
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+
 class FirstCopies:
     """foreachBatch step: keep each id's first valid message of a topic.
 
@@ -72,12 +126,12 @@ class FirstCopies:
         self.log_path = log_path
         self.topic = topic
         self.replace_later = replace_later
+        self.ids = SeenIds(log_path)
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
         valid = decode_messages(batch.filter(F.col("topic") == self.topic)).filter(F.col("error").isNull())
         firsts = first_per_id(valid.drop("error"))
-        seen = _batches(spark, self.log_path, exclude=batch_id)
+        seen = self.ids.before(batch_id, firsts)
         if seen is not None and not self.replace_later:
             firsts = firsts.join(seen.select("id"), "id", "left_anti")
         elif seen is not None:
@@ -135,8 +189,9 @@ class CategoryYearDeltas:
         new = self.seen.new_rows(batch, batch_id).persist()
         try:
             counts = self._counts(new)
-            seen = _batches(batch.sparkSession, self.seen.log_path, exclude=batch_id)
-            if seen is not None:
+            known = self.seen.ids.before(batch_id, new)
+            if known is not None and not new.join(known, "id", "left_semi").isEmpty():
+                seen = _batches(batch.sparkSession, self.seen.log_path, exclude=batch_id)
                 # A smaller offset that comes late replaces the message counted before it.
                 replaced = self._counts(first_per_id(seen.join(new.select("id"), "id", "left_semi")))
                 counts = (counts.unionByName(replaced.withColumn("count", -F.col("count")))

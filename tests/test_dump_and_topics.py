@@ -72,3 +72,16 @@ def test_searches_share_a_stored_index(spark, data_root):
     assert first == second and {r.origin for r in first} == {"base", "live"}
     bounds = {r.query_id: r.since for r in spark.read.parquet(os.path.join(root, "questions.parquet")).collect()}
     assert all(bounds[r.query_id] is None or r.submitted >= bounds[r.query_id] for r in first)
+
+
+def test_all_search_jobs_take_a_stored_live_index(spark, data_root, tmp_path):
+    from paperlake.plans import answers, experts, statements
+
+    root, path = f"{data_root}/sf0.01", str(tmp_path / "index")
+    streams.store_live_index(spark, root, path)
+    live = {row.id for row in spark.read.parquet(path).where("origin = 'live'").collect()}
+    sources = answers.answer_prompts(spark, root, index_path=path).select("source_ids").collect()
+    assert sources and live & {name for row in sources for name in row.source_ids}
+    assert live & {row.id for row in experts.interest_hits(spark, root, index_path=path).collect()}
+    assert experts.expert_shortlist(spark, root, index_path=path).count() > 0
+    assert statements.find_statements(spark, root, index_path=path).count() > 0

@@ -178,47 +178,39 @@ def test_published_feed_entries_reach_the_index(spark, data_root, tmp_path):
         rows(index.drop("embedding"))
 
 
-class FakeState:
-    """A stand-in for Spark's group state, holding one tuple."""
-
-    def __init__(self, value=None):
-        self.value = value
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-def test_marks_advance_poll_by_poll_within_a_batch():
-    import pandas as pd
-
-    from paperlake.streaming.feed import advance_marks
-
-    t = pd.Timestamp
-    # Made-up entries of two polls of one category, arriving in one micro-batch.
-    entries = pd.DataFrame({
-        "category": ["math.PR"] * 4, "poll_date": [dt.date(2024, 7, 8)] * 2 + [dt.date(2024, 7, 1)] * 2,
-        "id": ["c", "d", "a", "b"], "published": [t("2024-07-07 12:00"), t("2024-07-05"), t("2024-07-01 09:00"),
-                                                   t("2024-06-30")],
-        "cutoff": [t("2024-06-30 12:00")] * 4, "page_id": [2, 2, 1, 1], "entry_no": [0, 1, 0, 1]})
-    state = FakeState()
-    out = next(advance_marks(("math.PR",), iter([entries]), state))
-    # Poll of 07-01 against the initial cutoff emits a; its mark (07-01 09:00) then lets c and d through.
-    assert sorted(out.loc[out["kind"] == "entry", "id"]) == ["a", "c", "d"]
-    assert state.get[0] == dt.datetime(2024, 7, 7, 12)
-    # A later batch starts from the saved mark, not from the initial cutoff.
-    later = entries.assign(poll_date=dt.date(2024, 7, 15), id=["e", "f", "g", "h"])
-    out = next(advance_marks(("math.PR",), iter([later]), state))
-    assert list(out.loc[out["kind"] == "entry", "id"]) == []
-    # Without any cutoff the first poll emits nothing but records a mark, which the next poll uses.
-    fresh = FakeState()
-    out = next(advance_marks(("math.ST",), iter([entries.assign(cutoff=pd.NaT)]), fresh))
-    assert sorted(out.loc[out["kind"] == "entry", "id"]) == ["c", "d"]
-    assert fresh.get[0] == dt.datetime(2024, 7, 7, 12)
+def test_marks_advance_poll_by_poll_within_a_batch(spark):
+    from paperlake.operators import feed as FD
+
+    day, t = lambda n: dt.date(2024, 7, n), lambda d, h=0, month=7: dt.datetime(2024, month, d, h)
+    # Made-up entries of two polls, arriving together, for a category with a cutoff and one without.
+    rows = [(day(8), "c", t(7, 12)), (day(8), "d", t(5)), (day(1), "a", t(1, 9)), (day(1), "b", t(30, month=6))]
+    columns = "poll_date date, id string, published timestamp, category string, page_id bigint, entry_no int, title string, authors string, categories string, abstract string, update_date date"
+    entries = lambda rows: spark.createDataFrame([(*row, category, 1, i, None, None, None, None, None) for category in ("math.PR", "math.ST") for i, row in enumerate(rows)], columns)
+    initial = spark.createDataFrame([("math.PR", t(30, 12, 6)), ("math.ST", None)], "category string, cutoff timestamp")
+    cutoffs = FD.poll_cutoffs(entries(rows), initial)
+    found = {(row.id, row.category) for category in ("math.PR", "math.ST") for row in FD.new_entries(entries(rows).filter(F.col("category") == category), cutoffs).collect()}
+    # The first poll of math.PR emits a; its mark then lets c and d through. Without a cutoff the first poll only leaves a mark.
+    assert found == {("a", "math.PR"), ("c", "math.PR"), ("d", "math.PR"), ("c", "math.ST"), ("d", "math.ST")}
+    marks = cutoffs.groupBy("category").agg(F.max("new_mark").alias("cutoff"))
+    assert {row.cutoff for row in marks.collect()} == {t(7, 12)}
+    # A later batch starts from the saved marks.
+    later = entries([(day(15), name, published) for name, (_, _, published) in zip("efgh", rows)])
+    assert FD.new_entries(later, FD.poll_cutoffs(later, marks)).count() == 0
+
+
+def test_files_read_per_batch_stay_level(spark, tmp_path):
+    log = TP.FirstCopies(str(tmp_path / "log"), "live")
+    log.ids = TP.SeenIds(str(tmp_path / "log"), every=4, buckets=5)
+    read = []
+    for number in range(14):
+        # Each batch brings a new paper and one that came before.
+        rows = [message(10 * number + 1, "live", paper(f"p{number}", "New")), message(10 * number + 2, "live", paper(f"p{number // 2}", "Again"))]
+        batch = spark.createDataFrame(rows, SCHEMA)
+        log(batch, number)
+        assert [row.id for row in spark.read.parquet(str(tmp_path / "log" / f"batch_id={number}")).collect()] == [f"p{number}"]
+        known = log.ids.before(number, spark.createDataFrame([(f"p{number}",)], "id string"))
+        read.append(len(known.inputFiles()) if known is not None else 0)
+    assert max(read) <= 4 * 4 + 5 and TP.first_copies(spark, str(tmp_path / "log")).count() == 14
+    # A batch that runs again finds the same.
+    log(batch, 13)
+    assert TP.first_copies(spark, str(tmp_path / "log")).count() == 14
