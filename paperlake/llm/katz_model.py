@@ -32,6 +32,8 @@ from paperlake.session import scratch_path
 COMMON_SHARE = 1 / 4096
 # Counts up to this one have Good-Turing discounts.
 RARE = 5
+# Words of the corpus for each place, so that places don't grow with it.
+PLACE_WORDS = 5_000_000
 GIVEN_UP = 0.5
 
 _END = np.uint64(0x9D39247E33776D41)
@@ -61,11 +63,6 @@ def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max()) if len(values) else 0))
 
 
-def _context(words: np.ndarray) -> np.ndarray:
-    """The 40 bits by which a word is known as a context."""
-    return words >> np.uint64(24)
-
-
 def _table(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 3, _ROW)], schema=_ROW)
 
@@ -85,8 +82,8 @@ def tokens_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return tokens, np.concatenate([[_END], tokens[:-1]]).astype(np.uint64), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
 
 
-def common_words(docs: DataFrame, share: float = COMMON_SHARE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (ascending) and exact counts of the words with more than about ``share`` of all in ``docs`` (text)."""
+def common_words(docs: DataFrame, share: float = COMMON_SHARE) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hashes (ascending) and exact counts of the words with more than about ``share`` of all in ``docs`` (text), and the number of all words."""
 
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +107,7 @@ def common_words(docs: DataFrame, share: float = COMMON_SHARE) -> tuple[np.ndarr
     exact = np.zeros(len(words), np.int64)
     for row in docs.mapInArrow(count, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).collect():
         exact[row.i] = row.n
-    return words, exact
+    return words, exact, total
 
 
 def _place_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -144,10 +141,9 @@ def _deal(places: int, common: np.ndarray):
             for i in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[i]:cuts[i + 1]]
                 word, at = np.unique(words[own], return_inverse=True)
-                context, of = np.unique(_context(before[own]), return_inverse=True)
+                context, of = np.unique(before[own], return_inverse=True)
                 holders, begins = np.unique(docs[own], return_index=True)
-                wide = context.view(np.uint8).reshape(-1, 8)[:, :5].ravel()
-                rows.append(("words", i, pack(np.array([chunk]), _narrow(holders), _narrow(np.diff(np.append(begins, len(own)))), word, _narrow(at), wide, _narrow(of))))
+                rows.append(("words", i, pack(np.array([chunk]), _narrow(holders), _narrow(np.diff(np.append(begins, len(own)))), word, _narrow(at), context, _narrow(of))))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ROW)], schema=_ROW)
 
     return deal
@@ -155,24 +151,21 @@ def _deal(places: int, common: np.ndarray):
 
 def _count(places: int, common: np.ndarray, common_counts: np.ndarray):
     """Within a place: counts words and pairs, and returns what they say about documents, contexts and the corpus."""
-    common_contexts = np.unique(_context(common))
+    def numbered(rows: list[list[np.ndarray]], at: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes in column ``at``, and for each token the number of its own, which the next column tells for each row."""
+        distinct, index = np.unique(np.concatenate([row[at] for row in rows]), return_inverse=True)
+        steps = np.cumsum([0] + [len(row[at]) for row in rows])
+        return distinct, np.concatenate([index[step:][row[at + 1]] for step, row in zip(steps, rows)])
 
     def count(table: pa.Table) -> pa.Table:
         if table["kind"][0].as_py() == "about":
             about = table["data"][0].as_py()
             return _table([("about", int(unpack(about)[0][0]), about)])
         rows = [unpack(data) for data in table["data"].to_pylist()]
-        distinct, index = np.unique(np.concatenate([row[3] for row in rows]), return_inverse=True)
-        if len(distinct) >> 24:
-            raise ValueError("too many words in a place: raise spark.sql.shuffle.partitions")
-        steps = np.cumsum([0] + [len(row[3]) for row in rows])
-        word = np.concatenate([index[step:][row[4]] for step, row in zip(steps, rows)])
-        contexts = []
-        for row in rows:
-            wide = np.zeros((len(row[5]) // 5, 8), np.uint8)
-            wide[:, :5] = row[5].reshape(-1, 5)
-            contexts.append(wide.view(np.uint64).ravel()[row[6]])
-        context = np.concatenate(contexts)
+        distinct, word = numbered(rows, 3)
+        contexts, context = numbered(rows, 5)
+        common_context = _place_in(common, contexts)
+        context_place = (contexts % np.uint64(places)).astype(np.int64)
         runs = np.concatenate([row[2].astype(np.int64) for row in rows])
         holders = np.concatenate([row[1].astype(np.int64) for row in rows])
         learn = np.repeat(holders % 2, runs)
@@ -181,7 +174,7 @@ def _count(places: int, common: np.ndarray, common_counts: np.ndarray):
         at = _place_in(common, distinct)
         often = at < len(common)
         words[often] = common_counts[at[often]]
-        keys = word.astype(np.uint64) << np.uint64(40) | context
+        keys = word * len(contexts) + context
         order = np.argsort(keys)
         begins = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
         pairs = np.add.reduceat(learn[order], begins)
@@ -197,23 +190,23 @@ def _count(places: int, common: np.ndarray, common_counts: np.ndarray):
         sums += [np.add.reduceat((seen == r).astype(np.int64), run_begins) for r in range(RARE + 1)]
         run = np.repeat(np.arange(len(runs)), runs)
         new = np.flatnonzero(seen == 0)
-        known = _place_in(common_contexts, context[new])
+        known = common_context[context[new]]
         out, cuts = [], np.cumsum([0] + [len(row[1]) for row in rows])
         for row, a, b in zip(rows, cuts, cuts[1:]):
             mine = new[slice(*np.searchsorted(run[new], [a, b]))]
             of = known[slice(*np.searchsorted(run[new], [a, b]))]
-            use = of < len(common_contexts)
+            use = of < len(common)
             out.append(("documents", int(row[0][0]), pack(holders[a:b] // 2 if b > a else holders[:0], *[s[a:b].astype(np.float64) for s in sums[:2]], *[_narrow(s[a:b]) for s in sums[2:]], _narrow(run[mine][use] - a), _narrow(of[use]))))
 
         # New pairs with other contexts wait for the context's weight.
-        new, known = new[known == len(common_contexts)], None
+        new, known = new[known == len(common)], None
         chunk = np.repeat([int(row[0][0]) for row in rows], np.diff(cuts))[run[new]]
-        where = (context[new] % np.uint64(places)).astype(np.int64)
+        where = context_place[context[new]]
         by = np.argsort(where, kind="stable")
         ends = np.searchsorted(where[by], np.arange(places + 1))
         for i in np.flatnonzero(np.diff(ends)).tolist():
             part = new[by[ends[i]:ends[i + 1]]]
-            out.append(("new", i, pack(chunk[by[ends[i]:ends[i + 1]]], _narrow(holders[run[part]] // 2), context[part])))
+            out.append(("new", i, pack(chunk[by[ends[i]:ends[i + 1]]], _narrow(holders[run[part]] // 2), contexts[context[part]])))
 
         # For contexts: how many words followed so and so often, and what these words' own counts add up to.
         real = pairs > 0
@@ -222,12 +215,12 @@ def _count(places: int, common: np.ndarray, common_counts: np.ndarray):
         rank = np.minimum(pairs[real], RARE + 1) - 1
         times = np.bincount(inverse * (RARE + 1) + rank, minlength=len(after) * (RARE + 1)).reshape(-1, RARE + 1)
         mass = np.bincount(inverse, words[word[first]] + 1.0, len(after)).astype(np.int64)
-        where = (after % np.uint64(places)).astype(np.int64)
+        where = context_place[after]
         by = np.argsort(where, kind="stable")
         ends = np.searchsorted(where[by], np.arange(places + 1))
         for i in np.flatnonzero(np.diff(ends)).tolist():
             part = by[ends[i]:ends[i + 1]]
-            out.append(("contexts", i, pack(after[part], _narrow(times[part].ravel()), mass[part])))
+            out.append(("contexts", i, pack(contexts[after[part]], _narrow(times[part].ravel()), mass[part])))
         totals = [int(learn.sum()), int(((words > 0) & ~often).sum()), *(int((pairs == r).sum()) for r in range(1, RARE + 2))]
         out.append(("totals", 0, pack(np.array(totals))))
         return _table(out)
@@ -257,9 +250,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     has only its end; a null ``learn`` is false. Repeated rows count and are scored as often as they come. With nothing learned, both scores are 0.
     """
     spark = docs.sparkSession
-    places = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    common, common_counts = common_words(docs.where("learn").select("text"))
+    common, common_counts, total = common_words(docs.where("learn").select("text"))
+    places = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // PLACE_WORDS))
     path = scratch_path(spark, "word-pairs")
     dealt = docs.mapInArrow(_deal(places, common), _ROW_SQL)
     dealt.groupBy("place").applyInArrow(_count(places, common, common_counts), _ROW_SQL).write.partitionBy("kind").parquet(path)
@@ -282,17 +275,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
     weights_path = scratch_path(spark, "context-weights")
     kind("contexts").groupBy("place").applyInArrow(weigh, _ROW_SQL).write.parquet(weights_path)
     weights = spark.read.schema(_ROW_SQL).parquet(weights_path)
-    common_contexts = np.unique(_context(common))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column("data").to_pylist():
                 contexts, found = unpack(data)
-                at = _place_in(contexts, common_contexts)
+                at = _place_in(contexts, common)
                 use = np.flatnonzero(at < len(contexts))
                 yield pa.RecordBatch.from_arrays([pa.array(use), pa.array(found[at[use]])], ["i", "weight"])
 
-    common_weights = np.zeros(len(common_contexts))
+    common_weights = np.zeros(len(common))
     for row in weights.mapInArrow(pick, "i long, weight double").collect():
         common_weights[row.i] = row.weight
 

@@ -32,6 +32,8 @@ from paperlake.session import scratch_path
 PERCENT = 75
 # Shingles of all documents that one comparing task holds.
 BLOCK_SHINGLES = 2_000_000
+# Bytes of text for each bucket of the first order, so that buckets don't grow with the corpus.
+BUCKET_BYTES = 32 << 20
 
 _PACKED = pa.schema([("place", pa.int64()), ("chunk", pa.int64()), ("docs", pa.binary()), ("counts", pa.binary()), ("keys", pa.binary()), ("shingles", pa.binary())])
 _PACKED_SQL = "place long, chunk long, docs binary, counts binary, keys binary, shingles binary"
@@ -187,7 +189,8 @@ def linked(codes: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
         waiting += found.tolist()
 
 
-def document_components(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
+def document_components(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS, block_shingles: int = BLOCK_SHINGLES,
+                        bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs`` (doc_id, text).
 
     Documents link when 100 times the shingles they share is at least ``percent`` times those they have together.
@@ -196,8 +199,9 @@ def document_components(docs: DataFrame, percent: int = PERCENT, words: int = SH
     document with several texts. Other columns are ignored.
     """
     spark = docs.sparkSession
-    places = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    places = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // bucket_bytes))
     dealt = texts.mapInArrow(_deal(places, percent, words), _PACKED_SQL)
     sets = dealt.groupBy("place").applyInArrow(_share, _PACKED_SQL).groupBy("chunk").applyInArrow(_choose(percent), _SETS_SQL)
     path = scratch_path(spark, "shingle-sets")
@@ -207,7 +211,7 @@ def document_components(docs: DataFrame, percent: int = PERCENT, words: int = SH
     # Equal sets are one from here on: the smallest document stands for them.
     same = sets.where("n_shingles > 0 and doc_id is not null").groupBy("low", "high", "n_shingles").agg(F.min_by(F.struct("doc_id", "places"), "doc_id").alias("one"))
     meeting = same.select("one.doc_id", "n_shingles", F.explode("one.places").alias("place"))
-    crowds = meeting.groupBy("place").agg(F.count("*").alias("n"), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")).where("n > 1").select("place", "blocks")
+    crowds = meeting.groupBy("place").agg(F.count("*").alias("n"), F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks")).where("n > 1").select("place", "blocks")
     invited = meeting.select("doc_id", "place").join(crowds, "place").groupBy("doc_id").agg(F.collect_list(F.struct("place", "blocks")).alias("at"))
     present = texts.join(invited, "doc_id").select("doc_id", "text", F.explode("at").alias("at")).select("doc_id", "text", "at.*")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")

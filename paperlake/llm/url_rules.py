@@ -7,20 +7,28 @@ own, with no letter on either side.
 
 from __future__ import annotations
 
+import csv
+import os
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words that name adult sites, gambling and pirated copies on their own.
-STRICT_TERMS = ("bestiality", "camgirl", "camgirls", "hardcore", "hentai", "milf", "nudes", "porn", "porno", "pornhub", "pornstar", "warez", "xxx")
-# Words that such addresses share with harmless ones.
-SOFT_TERMS = ("adult", "babes", "bet", "bonus", "casino", "crack", "escort", "free", "fuck", "girls", "hot", "jackpot", "keygen", "nude", "pills", "poker", "serial", "sex", "sexy", "slots", "teen", "torrent", "viagra", "webcam")
+# The terms that come with this module. A strict one names a site for adults or pirated copies on its own; soft ones are shared with harmless sites.
+TERMS_FILE = os.path.join(os.path.dirname(os.path.abspath(__file__)), "url_terms.csv")
 SOFT_LIMIT = 2
 
 # action, host and path; a rule holds for its host and all hosts below it.
 HOST_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
 
+def read_terms(path: str = TERMS_FILE) -> dict[str, tuple[str, ...]]:
+    """The strict and soft terms of a CSV file with the columns term and kind, in lower case."""
+    with open(path, encoding="utf-8", newline="") as file:
+        rows = [(row["term"].lower(), row["kind"]) for row in csv.DictReader(file)]
+    return {kind: tuple(sorted({term for term, own in rows if own == kind})) for kind in ("strict", "soft")}
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host in lower case (A-Z only), and the path up to a query or fragment; both empty without ``://``."""
     rest = F.when(F.instr(url, "://") > 0, F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1)).otherwise("")
@@ -39,7 +47,7 @@ def matching_rule(host: Column, path: Column, rules: tuple = HOST_RULES) -> Colu
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule: string, action: string>")
 
 
-def term_hits(url: Column, strict: tuple = STRICT_TERMS, soft: tuple = SOFT_TERMS) -> Column:
+def term_hits(url: Column, strict: tuple, soft: tuple) -> Column:
     """How many different strict and soft terms stand in an address as words of their own; a null address has none."""
 
     @F.arrow_udf("struct<strict: int, soft: int>")
@@ -64,12 +72,14 @@ def term_hits(url: Column, strict: tuple = STRICT_TERMS, soft: tuple = SOFT_TERM
     return count(url)
 
 
-def judge_urls(pages: DataFrame, rules: tuple = HOST_RULES, strict: tuple = STRICT_TERMS, soft: tuple = SOFT_TERMS, soft_limit: int = SOFT_LIMIT) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple = HOST_RULES, strict: tuple | None = None, soft: tuple | None = None, soft_limit: int = SOFT_LIMIT) -> DataFrame:
     """page_id, host, path, rule, verdict, strict_hits and soft_hits for every row of ``pages`` (page_id, url).
 
     The longest fitting rule decides. Without one, an address is blocked for one strict term or ``soft_limit`` different soft
-    ones. A null address or one without ``://`` has an empty host and path and fits no rule.
+    ones; without terms of your own, those of ``TERMS_FILE`` count. A null address or one without ``://`` has an empty host and path and fits no rule.
     """
+    terms = read_terms()
+    strict, soft = terms["strict"] if strict is None else strict, terms["soft"] if soft is None else soft
     host, path = host_and_path(F.coalesce(F.col("url"), F.lit("")))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"), term_hits(F.col("url"), strict, soft).alias("hits"))
     judged = judged.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))

@@ -50,7 +50,8 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(5).persist()
 
 
-def test_similar_documents(rows, docs):
+@pytest.mark.parametrize("sizes", [{}, {"block_shingles": 60, "bucket_bytes": 2000}], ids=["usual", "many blocks"])
+def test_similar_documents(rows, docs, sizes):
     sets = {}
     for doc_id, text, *_ in rows:
         own = words(lower(text))
@@ -68,7 +69,7 @@ def test_similar_documents(rows, docs):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
-    found = shingle_join.document_components(docs).collect()
+    found = shingle_join.document_components(docs, **sizes).collect()
     assert len(found) == len(rows)
     for row in found:
         if row.doc_id is None:
