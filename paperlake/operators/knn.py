@@ -67,14 +67,17 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, *, query_id: str = "q
     decimals; ranking is score descending, then id ascending. With
     ``exclude_self`` an index row with the query's own id is skipped. With
     ``since_col``, only index rows whose ``index_date_col`` is on or after the
-    query's bound are eligible, before the cut to k. Up to ``in_place_rows``
+    query's bound are eligible, before the cut to k; both may also be numbers. Up to ``in_place_rows``
     queries are searched for where the index lies.
     """
     out_query = out_query or query_id
     # Dates travel as day numbers, which hold any year; a null stays apart from every day.
-    day = lambda name: F.unix_date(F.col(name).cast("date")).cast("double").alias("_day")
-    q_cols = [query_id, query_vec] + ([day(since_col)] if since_col else [])
-    x_cols = [index_id, index_vec] + ([day(index_date_col)] if index_date_col else [])
+    def day(df: DataFrame, name: str):
+        number = F.col(name) if dict(df.dtypes)[name] in ("bigint", "int", "double") else F.unix_date(F.col(name).cast("date"))
+        return number.cast("double").alias("_day")
+
+    q_cols = [query_id, query_vec] + ([day(queries, since_col)] if since_col else [])
+    x_cols = [index_id, index_vec] + ([day(index, index_date_col)] if index_date_col else [])
     q = queries.filter(F.col(query_vec).isNotNull()).select(*q_cols)
     x = index.filter(F.col(index_vec).isNotNull()).select(*x_cols)
     q_type = q.schema[query_id].dataType

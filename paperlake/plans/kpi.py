@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlake.functions.text import whitespace_tokens
 from paperlake.operators import citations as CI
 from paperlake.operators import enrich as EN
 from paperlake.operators import trends as T
@@ -118,6 +119,12 @@ def papers_with_citations(spark: SparkSession, root: str) -> DataFrame:
     return CI.with_citations(kpi, citation_lookup_state(spark, root))
 
 
+def citations_for_age(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    """How well each paper is cited among those of its category submitted around the same time."""
+    papers = curated_latest(spark, root).select("id", whitespace_tokens("categories").alias("categories"), "submitted")
+    return CI.citations_for_age(papers, citation_lookup_state(spark, root), days)
+
+
 def pending_citation_ids(spark: SparkSession, root: str) -> DataFrame:
     """Curated ids whose citation count still has to be fetched."""
     return CI.pending_citation_ids(curated_papers(spark, root), lookups(spark, root))

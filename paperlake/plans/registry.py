@@ -26,6 +26,7 @@ def query_functions() -> dict:
         "growing_topics": kpi.growing_topics,
         "citation_lookup_state": kpi.citation_lookup_state,
         "papers_with_citations": kpi.papers_with_citations,
+        "citations_for_age": kpi.citations_for_age,
         "pending_citation_ids": kpi.pending_citation_ids,
         "author_name_variants": kpi.author_name_variants,
         "kpi_report": kpi.kpi_report,
@@ -62,6 +63,7 @@ def query_functions() -> dict:
         "approximate_expert_search": experts.approximate_expert_search,
         "unpack_source_bundles": statements.unpack_source_bundles,
         "extract_theorem_blocks": statements.extract_theorem_blocks,
+        "find_earlier_results": statements.find_earlier_results,
         "extract_bibitems": statements.extract_bibitems,
         "extract_bibtex_entries": statements.extract_bibtex_entries,
         "paper_bibliography": statements.paper_bibliography,
