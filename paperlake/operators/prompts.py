@@ -32,3 +32,21 @@ def answer_prompts(hits: DataFrame, papers: DataFrame, questions: DataFrame) ->
     )
     return (grouped.join(questions.select("query_id", "question"), "query_id")
             .select("query_id", F.transform("_s", lambda s: s["id"]).alias("source_ids"), prompt.alias("prompt")))
+
+
+def traced_answers(answers: DataFrame) -> DataFrame:
+    """``answers`` (query_id, source_ids, reply) with the sources that each reply names: sources, unknown and status.
+
+    A reply names sources by whole numbers in square brackets after its last 'Sources:', several of them apart by commas. ``sources`` are the
+    papers at these places and ``unknown`` the numbers without one. status is 'unknown' if there are any, else 'traced' or, without a source,
+    'untraced'.
+    """
+    listed = F.when(F.col("reply").rlike("(?i)sources:"), F.regexp_extract("reply", r"(?is)^.*sources:(.*)$", 1)).otherwise("")
+    groups = F.regexp_extract_all(F.coalesce(listed, F.lit("")), F.lit(r"\[\s*(\d+(?:\s*,\s*\d+)*)\s*\]"), 1)
+    numbers = F.transform(F.flatten(F.transform(groups, lambda g: F.split(g, r"\s*,\s*"))), lambda n: n.try_cast("bigint"))
+    named = answers.withColumn("_named", F.array_sort(F.array_distinct(F.filter(numbers, lambda n: n.isNotNull()))))
+    known = lambda n: (n >= 1) & (n <= F.size("source_ids"))
+    sources = F.transform(F.filter("_named", known), lambda n: F.get("source_ids", (n - 1).cast("int")))
+    unknown = F.filter("_named", lambda n: ~known(n))
+    status = F.when(F.size("unknown") > 0, "unknown").when(F.size("sources") > 0, "traced").otherwise("untraced")
+    return named.withColumns({"sources": sources, "unknown": unknown}).withColumn("status", status).drop("_named")

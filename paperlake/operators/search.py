@@ -14,8 +14,19 @@ INDEX_COLUMNS = ("id", "title", "authors", "categories", "abstract", "submitted"
                  "embedding")
 
 
+def with_embeddings(rows: DataFrame, encoder) -> DataFrame:
+    """``rows`` of the index with the embedding of 'title. abstract'."""
+    return rows.withColumn("embedding", embed(document_text("title", "abstract"), encoder))
+
+
 def index_rows(papers: DataFrame, encoder) -> DataFrame:
-    """Index rows for papers with one row per id: category list, dates, year and embedding.
+    """Index rows for papers with one row per id, with their embedding."""
+    rows = with_embeddings(index_fields(papers), encoder)
+    return rows.select(*INDEX_COLUMNS, *[c for c in rows.columns if c == "origin"])
+
+
+def index_fields(papers: DataFrame) -> DataFrame:
+    """What the index holds of papers with one row per id but for the embedding: category list, dates and year.
 
     ``submitted`` may be a date or a yyyy-MM-dd string; ``update_date`` is parsed
     and becomes null when invalid.
@@ -31,7 +42,6 @@ def index_rows(papers: DataFrame, encoder) -> DataFrame:
         submitted.alias("submitted"),
         parse_ymd("update_date").alias("update_date"),
         F.year(submitted).cast("int").alias("year"),
-        embed(document_text("title", "abstract"), encoder).alias("embedding"),
         *extra,
     )
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.functions.encoders import embed
 from paperlake.functions.models import KeywordRouterModel, TemplateModel, generate
+from paperlake.functions.text import whitespace_tokens
 from paperlake.operators import prompts as P
 from paperlake.operators import questions as Q
 from paperlake.operators import experts as X
@@ -14,10 +16,12 @@ from paperlake.operators import search as S
 from paperlake.operators import statements as ST
 from paperlake.operators.trends import DEFAULT_KEYWORDS
 from paperlake.plans import kpi
-from paperlake.plans.evaluation import materialize
+from paperlake.plans.curation import curated_latest
+from paperlake.plans.evaluation import latest_paper_vectors, materialize
 from paperlake.plans.search import DEFAULT_ENCODER, paper_index, nearest_papers, questions
 from paperlake.session import scratch_path
 from paperlake.sources.bundles import unpack_bundles
+from paperlake.sources.reports import write_report
 from paperlake.tables import read_table
 
 SOURCES_PER_ANSWER = 5
@@ -81,6 +85,29 @@ def answer_questions(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, mo
     return spark.read.parquet(path)
 
 
+def trace_answers(spark: SparkSession, root: str, answer, k: int = 5, report_dir: str | None = None) -> DataFrame:
+    """Every answer with the papers it names as its sources: query_id, source_ids, reply, sources, unknown, status.
+
+    Questions and papers are compared by their stored vectors. ``answer`` takes a question's id and its prompt, which asks for a list of
+    sources, and returns the reply. The number of answers per status is written as the report ``answer_status``.
+    """
+    vectors = latest_paper_vectors(spark, root).where("field = 'abstract'").select("id", "embedding")
+    index = materialize(spark, curated_latest(spark, root).withColumn("categories", whitespace_tokens("categories")).join(vectors, "id"))
+    asked = S.questions_with_text(questions(spark, root)).select("query_id", "question", "since").join(read_table(spark, root, "question_vectors"), "query_id")
+    asked = materialize(spark, asked)
+    prompts = P.answer_prompts(S.semantic_search(asked, index, k, since_col="since"), index, asked)
+    prompts = prompts.withColumn("prompt", F.concat("prompt", F.lit("\n\nEnd with a line 'Sources:' that lists the numbers of the sources you relied on, for example 'Sources: [1], [3]'.")))
+
+    @F.pandas_udf("string")
+    def reply(query_ids: pd.Series, texts: pd.Series) -> pd.Series:
+        return pd.Series([answer(query_id, text) for query_id, text in zip(query_ids, texts)], dtype=object)
+
+    replies = materialize(spark, prompts.select("query_id", "source_ids", reply("query_id", "prompt").alias("reply")))
+    traced = P.traced_answers(replies)
+    write_report(traced.groupBy("status").count(), report_dir or scratch_path(spark, "answer-status"), "answer_status", order=["status"])
+    return traced
+
+
 def answer_mixed(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, model=None,
                  router=None, index_path: str | None = None) -> DataFrame:
     """Route every question by its label and collect (query_id, route, answer).

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.encoders import HashingEncoder
 from paperlake.operators import ann as ANN
+from paperlake.operators import index_update as IU
 from paperlake.operators import search as S
 from paperlake.plans.curation import curated_latest
 from paperlake.plans.evaluation import materialize
@@ -38,6 +39,19 @@ def paper_index(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, stored:
     return spark.read.parquet(stored).select(*S.INDEX_COLUMNS)
 
 
+def update_index_from_dump(spark: SparkSession, root: str, index_path: str, out_path: str | None = None, encoder=DEFAULT_ENCODER) -> DataFrame:
+    """What changed between the index stored at ``index_path`` and the papers of the dump: (id, change, title).
+
+    The index as it is now goes to the new folder ``out_path``, so searches can go on in the old one until it is complete. Only new
+    and revised texts are embedded, and papers of the live topic stay.
+    """
+    stored = spark.read.parquet(index_path)
+    papers = materialize(spark, S.index_fields(curated_latest(spark, root)))
+    changes = materialize(spark, IU.index_changes(stored, papers))
+    S.write_index(IU.updated_index(stored, papers, changes, encoder), out_path or scratch_path(spark, "updated-index"), "error")
+    return changes
+
+
 def questions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "questions")
 
