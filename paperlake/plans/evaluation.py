@@ -12,6 +12,7 @@ from paperlake.operators import clustering as KM
 from paperlake.operators import evaluate as E
 from paperlake.operators import judged as JU
 from paperlake.operators import tfidf as TF
+from paperlake.operators import topic_map as TM
 from paperlake.functions.text import clean_text
 from paperlake.operators.search import questions_with_text
 from paperlake.plans.curation import curated_latest, raw_papers
@@ -137,6 +138,22 @@ def tfidf_retrieval_scores(spark: SparkSession, root: str, max_features: int = 5
                           "recall_10", "ndcg_10")
 
 
+def topic_map(spark: SparkSession, root: str, k: int = 20, report_dir: str | None = None) -> DataFrame:
+    """The curated papers in k topics: each paper's topic, its place from the most typical paper on, and the topic's own terms.
+
+    The number of papers per topic and submission year is written as the report ``topic_years``.
+    """
+    latest = materialize(spark, curated_latest(spark, root).select("id", "title", "abstract", "submitted"))
+    vectors = materialize(spark, _field(spark, root, "abstract").join(latest.select("id"), "id", "left_semi"))
+    topics = materialize(spark, TM.topics_of(vectors, k))
+    _, _, weights = _tfidf(spark, latest)
+    terms = materialize(spark, TM.naming_terms(weights.filter("field = 'abstract'").select("id", "term", "weight"), topics))
+    years = topics.join(latest, "id").groupBy("topic", F.year("submitted").alias("year")).agg(F.count(F.lit(1)).alias("papers"))
+    write_report(years.join(terms, "topic", "left").withColumn("terms", F.array_join("terms", " ")), report_dir or scratch_path(spark, "topic-years"), "topic_years", order=["topic", "year"])
+    placed = TM.typical_first(vectors, topics).join(F.broadcast(terms), "topic", "left")
+    return placed.select("id", "topic", "place", F.coalesce("terms", F.array().cast("array<string>")).alias("terms"))
+
+
 def approximate_search(spark: SparkSession, root: str, k: int = 10, num_candidates: int | None = None,
                        n_cells: int | None = None) -> DataFrame:
     """Approximate nearest abstracts for every title vector, within a candidate budget.

@@ -44,6 +44,7 @@ def query_functions() -> dict:
         "kmeans_clusters": evaluation.kmeans_clusters,
         "judged_search_quality": evaluation.judged_search_quality,
         "compare_encoders": evaluation.compare_encoders,
+        "topic_map": evaluation.topic_map,
         "cluster_scores": evaluation.cluster_scores,
         "tfidf_vectors": evaluation.tfidf_vectors,
         "tfidf_retrieval_scores": evaluation.tfidf_retrieval_scores,
