@@ -106,10 +106,8 @@ def latest_per_id(papers: DataFrame, update_col: str = "update_date") -> DataFra
     Invalid or null dates count as oldest. A partial aggregate per partition
     keeps the shuffle to one row per id and partition.
     """
-    row = F.struct(*papers.columns)
     # Nulls sort first inside a struct, so invalid dates and missing text lose;
-    # the whole row is the last key, which makes the choice deterministic.
-    order = F.struct(parse_ymd(update_col).alias("d"), F.col("title").alias("t"),
-                     F.col("abstract").alias("a"), row.alias("r"))
-    best = F.max_by(row, order).alias("_row")
-    return papers.groupBy("id").agg(best).select("_row.*")
+    # the other columns come last, which makes the choice deterministic.
+    rest = [c for c in papers.columns if c not in ("id", "title", "abstract")]
+    best = F.max(F.struct(parse_ymd(update_col).alias("_date"), "title", "abstract", *rest)).alias("_row")
+    return papers.groupBy("id").agg(best).select("id", "_row.*").select(*papers.columns)

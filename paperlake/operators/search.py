@@ -47,8 +47,11 @@ def index_fields(papers: DataFrame) -> DataFrame:
 
 
 def write_index(index: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store the index as Parquet partitioned by year, so date-bounded search prunes files."""
-    index.write.mode(mode).partitionBy("year").parquet(path)
+    """Store the index as Parquet partitioned by year, so date-bounded search prunes files.
+
+    Rows of a year are brought together first, in as many files as their size needs.
+    """
+    index.hint("rebalance", "year").write.mode(mode).partitionBy("year").parquet(path)
 
 
 def questions_with_text(questions: DataFrame, text_col: str = "question") -> DataFrame:

@@ -25,9 +25,13 @@ DEFAULT_KEYWORDS = (
 )
 
 
-def kpi_papers(messages: DataFrame, targets=TARGET_CATEGORIES, topic: str = "replay") -> DataFrame:
-    """Valid topic messages, first copy per id, with a parseable year and a target category."""
-    papers = first_per_id(valid_papers(messages, topic))
+def kpi_papers(messages: DataFrame, targets=TARGET_CATEGORIES, topic: str = "replay", columns=None) -> DataFrame:
+    """Valid topic messages, first copy per id, with a parseable year and a target category.
+
+    ``columns`` names the paper fields wanted besides id, categories and submitted; others then stay out of the shuffle by id.
+    """
+    papers = valid_papers(messages, topic)
+    papers = first_per_id(papers if columns is None else papers.select("seq", "id", "categories", "submitted", *columns))
     date = parse_ymd("submitted")
     return (papers.withColumn("date", date)
             .filter(F.col("date").isNotNull() & (F.size(matched_targets("categories", targets)) > 0))

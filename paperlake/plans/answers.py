@@ -6,21 +6,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.functions.encoders import embed
 from paperlake.functions.models import KeywordRouterModel, TemplateModel, generate
 from paperlake.functions.text import whitespace_tokens
 from paperlake.operators import prompts as P
 from paperlake.operators import questions as Q
 from paperlake.operators import experts as X
 from paperlake.operators import search as S
-from paperlake.operators import statements as ST
 from paperlake.operators.trends import DEFAULT_KEYWORDS
 from paperlake.plans import kpi
 from paperlake.plans.curation import curated_latest
 from paperlake.plans.evaluation import latest_paper_vectors, materialize
 from paperlake.plans.search import DEFAULT_ENCODER, paper_index, nearest_papers, questions
+from paperlake.plans.statements import StatementSearch
 from paperlake.session import scratch_path
-from paperlake.sources.bundles import unpack_bundles
 from paperlake.sources.reports import write_report
 from paperlake.tables import read_table
 
@@ -141,20 +139,8 @@ def answer_mixed(spark: SparkSession, root: str, encoder=DEFAULT_ENCODER, model=
                .select("query_id", F.lit("advisor").alias("route"), generate("prompt", model).alias("answer")))
 
     thm_qs = qs.filter(F.col("route") == "theorem").select("query_id", "question", "since")
-    thm_vectors = materialize(spark, S.question_vectors(thm_qs, encoder))
-    bundles = read_table(spark, root, "source_bundles")
-    cand = S.semantic_search(thm_vectors, index, 8).join(bundles.select("id"), "id", "left_semi")
-    sources = materialize(spark, unpack_bundles(bundles.join(cand.select("id").distinct(), "id", "left_semi")))
-    blocks = ST.extract_blocks(sources)
-    top = ST.rerank_blocks(cand, thm_vectors, blocks.withColumn("embedding", embed("text", encoder)).drop("text"))
-    bib = ST.bibliography(ST.extract_bibitems(sources), ST.extract_bibtex(sources))
-    cites = ST.resolve_block_citations(blocks, bib)
-    rows = (top.join(index.select("id", "title"), "id", "left").join(blocks, ["id", "block_no", "kind"])
-            .join(cites, ["id", "block_no"], "left")
-            .select("query_id", "rank", "title", "id", "block_no", "kind", "text",
-                    F.coalesce(F.slice("citations", 1, 2), F.array().cast("array<string>")).alias("citations")))
-    hop = ST.citation_hop(top, cites, read_table(spark, root, "works"))
-    theorem = (ST.statement_prompts(rows, hop, thm_qs)
+    search = StatementSearch(spark, root, encoder, index=index, asked=thm_qs)
+    theorem = (search.prompts(read_table(spark, root, "works"))
                .select("query_id", F.lit("theorem").alias("route"), generate("prompt", model).alias("answer")))
 
     trend_qs = qs.filter(F.col("route") == "trend").select("query_id", "question")

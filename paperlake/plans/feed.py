@@ -18,8 +18,12 @@ from paperlake.tables import read_table
 DEFAULT_POLL_DATE = dt.date(2024, 7, 1)
 
 
-def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(spark, FS.parse_pages(read_table(spark, root, "feed_pages")))
+def _parsed(spark: SparkSession, root: str, poll_date: dt.date | None = None) -> DataFrame:
+    """The landed pages, parsed once; with ``poll_date`` only those of that poll."""
+    pages = read_table(spark, root, "feed_pages")
+    if poll_date is not None:
+        pages = pages.filter(F.to_date("fetched_at") == F.lit(poll_date))
+    return materialize(spark, FS.parse_pages(pages))
 
 
 def parse_feed_pages(spark: SparkSession, root: str, counts_path: str | None = None) -> DataFrame:
@@ -74,7 +78,7 @@ def publish_live_messages(spark: SparkSession, emitted: DataFrame, topic_path: s
 
 
 def _one_poll(spark: SparkSession, root: str, poll_date: dt.date, cutoffs: DataFrame):
-    entries = FD.with_poll_date(FS.feed_entries(_parsed(spark, root))).filter(F.col("poll_date") == F.lit(poll_date))
+    entries = FD.with_poll_date(FS.feed_entries(_parsed(spark, root, poll_date)))
     per_poll = cutoffs.select(F.lit(poll_date).alias("poll_date"), "category", "cutoff")
     emitted = FD.new_entries(entries, per_poll).drop("poll_date")
     latest = entries.groupBy("category").agg(F.max("published").alias("_latest"))

@@ -61,8 +61,8 @@ def unified_corpus(spark: SparkSession, root: str) -> DataFrame:
     return _unified_corpus(raw_papers(spark, root), messages(spark, root))
 
 
-def kpi_papers(spark: SparkSession, root: str, targets=TARGET_CATEGORIES) -> DataFrame:
-    return T.kpi_papers(messages(spark, root), targets)
+def kpi_papers(spark: SparkSession, root: str, targets=TARGET_CATEGORIES, columns=None) -> DataFrame:
+    return T.kpi_papers(messages(spark, root), targets, columns=columns)
 
 
 def analysis_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -80,19 +80,19 @@ def category_year_counts(spark: SparkSession, root: str, categories=None, out_di
     selected = T.check_categories(categories)
     suffix = T.report_suffix(selected)
     out_dir = out_dir or scratch_path(spark, "category-year-report")
-    counts = T.category_year_counts(T.kpi_papers(messages(spark, root), selected), selected)
+    counts = T.category_year_counts(kpi_papers(spark, root, selected, ()), selected)
     write_report(counts, out_dir, "category_year_counts", suffix, ["category", "year"])
     return read_report(spark, out_dir, "category_year_counts", suffix, "category string, year int, count bigint")
 
 
 def top_authors(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The n most frequent author names."""
-    return T.top_authors(kpi_papers(spark, root), n)
+    return T.top_authors(kpi_papers(spark, root, columns=("authors",)), n)
 
 
 def keyword_tags(spark: SparkSession, root: str) -> DataFrame:
     """KPI papers tagged with the tracked keyword phrases they contain."""
-    return T.keyword_tags(kpi_papers(spark, root))
+    return T.keyword_tags(kpi_papers(spark, root, columns=("title", "abstract")))
 
 
 def citation_lookup_state(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +103,7 @@ def citation_lookup_state(spark: SparkSession, root: str) -> DataFrame:
 def keyword_trends(spark: SparkSession, root: str, keywords=T.DEFAULT_KEYWORDS,
                    min_reliable: int = 5) -> DataFrame:
     """Per keyword and year: papers, mean citations, reliability."""
-    tags = T.keyword_tags(kpi_papers(spark, root), keywords)
+    tags = T.keyword_tags(kpi_papers(spark, root, columns=("title", "abstract")), keywords)
     return T.keyword_trends(tags, citation_lookup_state(spark, root), keywords, min_reliable)
 
 
@@ -115,7 +115,7 @@ def growing_topics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF.date(), l
 
 def papers_with_citations(spark: SparkSession, root: str) -> DataFrame:
     """KPI papers with their citation count (null kept) and a ranking count."""
-    kpi = kpi_papers(spark, root).select("id", F.col("year").cast("int").alias("year"))
+    kpi = kpi_papers(spark, root, columns=()).select("id", F.col("year").cast("int").alias("year"))
     return CI.with_citations(kpi, citation_lookup_state(spark, root))
 
 
@@ -147,7 +147,7 @@ def kpi_report(spark: SparkSession, root: str, categories=None, out_dir: str | N
     suffix = T.report_suffix(selected)
     out_dir = out_dir or scratch_path(spark, "kpi-report")
     # The selection is narrowed once, so all three reports see the same papers.
-    base = (T.kpi_papers(messages(spark, root), selected)
+    base = (kpi_papers(spark, root, selected, ("authors", "title", "abstract"))
             .select("id", "year", "categories", "authors", "title", "abstract")
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
