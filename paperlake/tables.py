@@ -11,6 +11,7 @@ from paperlake.session import prepare_session
 TABLES = (
     "raw_papers", "paper_messages", "feed_pages", "poll_state", "citation_lookups",
     "paper_authors", "author_profiles", "source_bundles", "works", "questions", "paper_vectors",
+    "work_replies", "question_vectors", "judgements",
 )
 
 
