@@ -32,8 +32,8 @@ from paperlake.session import scratch_path
 COMMON_SHARE = 1 / 4096
 # Counts up to this one have Good-Turing discounts.
 RARE = 5
-# Words of the corpus for each place, so that places don't grow with it.
-PLACE_WORDS = 5_000_000
+# Words of the corpus for each place and each task of an exchange, so that neither grows with it.
+PLACE_WORDS = 2_500_000
 GIVEN_UP = 0.5
 
 _END = np.uint64(0x9D39247E33776D41)
@@ -242,7 +242,7 @@ def discounts(times: list[int]) -> np.ndarray:
     return np.array(found)
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, place_words: int = PLACE_WORDS) -> DataFrame:
     """Learns from the rows of ``docs`` (doc_id, text, learn) marked ``learn`` and scores every row.
 
     Returns doc_id, held_out (not learned from), n_tokens (words and one end), n_known (those that occur in what was learned), train_tokens,
@@ -252,10 +252,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     common, common_counts, total = common_words(docs.where("learn").select("text"))
-    places = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // PLACE_WORDS))
+    places = max(1, -(-total // place_words))
     path = scratch_path(spark, "word-pairs")
     dealt = docs.mapInArrow(_deal(places, common), _ROW_SQL)
-    dealt.groupBy("place").applyInArrow(_count(places, common, common_counts), _ROW_SQL).write.partitionBy("kind").parquet(path)
+    dealt.repartition(places, "place").groupBy("place").applyInArrow(_count(places, common, common_counts), _ROW_SQL).write.partitionBy("kind").parquet(path)
     kind = lambda *names: spark.read.schema("place long, data binary, kind string").parquet(path).where(F.col("kind").isin(*names)).select("kind", "place", "data")
 
     totals = np.zeros(RARE + 3, np.int64)

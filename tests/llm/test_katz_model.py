@@ -58,9 +58,10 @@ def texts():
     return made + [made[3], "", "  ", None, "only here", "new words the only", "x" * 5000 + " the of"]
 
 
-def test_matches_plain_counts(spark, texts):
+@pytest.mark.parametrize("place_words", [700, 10**6])
+def test_matches_plain_counts(spark, texts, place_words):
     rows = [(i if i != 7 else None, text, i % 7 != 2 if i != 9 else None, "other") for i, text in enumerate(texts)]
-    found = {row.doc_id: row for row in score_documents(spark.createDataFrame(rows, "doc_id long, text string, learn boolean, place string")).collect()}
+    found = {row.doc_id: row for row in score_documents(spark.createDataFrame(rows, "doc_id long, text string, learn boolean, place string"), place_words).collect()}
     assert len(found) == len(rows)
     model = PlainKatz([text for _, text, learn, _ in rows if learn])
     for doc_id, text, learn, _ in rows:
