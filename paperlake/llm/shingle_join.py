@@ -32,8 +32,8 @@ from paperlake.session import scratch_path
 PERCENT = 75
 # Shingles of all documents that one comparing task holds.
 BLOCK_SHINGLES = 2_000_000
-# Bytes of text for each bucket of the first order, so that buckets don't grow with the corpus.
-BUCKET_BYTES = 32 << 20
+# Bytes of text for each bucket of the first order and each task of an exchange, so that neither grows with the corpus.
+BUCKET_BYTES = 16 << 20
 
 _PACKED = pa.schema([("place", pa.int64()), ("chunk", pa.int64()), ("docs", pa.binary()), ("counts", pa.binary()), ("keys", pa.binary()), ("shingles", pa.binary())])
 _PACKED_SQL = "place long, chunk long, docs binary, counts binary, keys binary, shingles binary"
@@ -201,9 +201,10 @@ def document_components(docs: DataFrame, percent: int = PERCENT, words: int = SH
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    places = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // bucket_bytes))
+    places = max(1, -(-size // bucket_bytes))
     dealt = texts.mapInArrow(_deal(places, percent, words), _PACKED_SQL)
-    sets = dealt.groupBy("place").applyInArrow(_share, _PACKED_SQL).groupBy("chunk").applyInArrow(_choose(percent), _SETS_SQL)
+    shared = dealt.repartition(places, "place").groupBy("place").applyInArrow(_share, _PACKED_SQL)
+    sets = shared.repartition(places, "chunk").groupBy("chunk").applyInArrow(_choose(percent), _SETS_SQL)
     path = scratch_path(spark, "shingle-sets")
     sets.write.parquet(path)
     sets = spark.read.schema(_SETS_SQL).parquet(path)
@@ -224,7 +225,7 @@ def document_components(docs: DataFrame, percent: int = PERCENT, words: int = SH
         found = root != np.arange(len(root))
         return pa.table({"a": names[found], "b": names[root[found]]})
 
-    links = components(present.groupBy("place", "left", "right").applyInArrow(compare, "a long, b long"))
+    links = components(present.repartition(places, "place", "left", "right").groupBy("place", "left", "right").applyInArrow(compare, "a long, b long"))
     one = same.select("low", "high", "n_shingles", F.col("one.doc_id").alias("node")).join(links, "node", "left")
     one = one.select("low", "high", "n_shingles", F.coalesce("component", "node").alias("component"))
     joined = sets.drop("places").join(one, ["low", "high", "n_shingles"], "left")
