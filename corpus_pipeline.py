@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encodes the texts and checks the way back: doc_id, n_tokens, ids_sha256 and decoded_sha256 of each row."""
+    """Encodes the texts and checks the way back: doc_id, n_tokens, ids_sha256, decoded_sha256 and the token ids of each row."""
     jobs.use_small_batches(spark)
     return byte_bpe.encode_documents(docs, byte_bpe.read_ranks(jobs.tokenizer_file("byte_bpe_50k.tiktoken")))
 

@@ -96,7 +96,8 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes and decodes all documents: doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    return byte_bpe.encode_documents(_table(spark, folder, "documents"), byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+    encoded = byte_bpe.encode_documents(_table(spark, folder, "documents"), byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from paperlake.llm import byte_bpe, jobs
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, sources string, copies string, copy string"
 
@@ -54,3 +55,11 @@ def test_whole_pipeline(spark, tmp_path, documents):
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert tokens.columns[:4] == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     assert {row.doc_id for row in tokens.collect()} <= {row[0] for row in documents}
+
+
+def test_pipeline_gives_the_token_ids_themselves(spark, tmp_path, documents):
+    write(spark, tmp_path, documents, [(9999, 0, 0)])
+    ranks = byte_bpe.read_ranks(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).withColumn("text", byte_bpe.token_text("ids", ranks)).collect()
+    assert tokens and all(len(row.ids) == row.n_tokens for row in tokens)
+    assert {(row.doc_id, row.text) for row in tokens} <= {(row[0], row[1] or "") for row in documents}

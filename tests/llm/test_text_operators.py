@@ -173,7 +173,7 @@ def test_byte_bpe(rows, docs):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     own = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.ByteBPE(ranks).ranks, special_tokens={})
     digest = lambda data: hashlib.sha256(data).hexdigest()
-    expected = [(len(ids), digest(np.array(ids, "<u4").tobytes()), digest((text or "").encode())) for _, text, *_ in rows for ids in [own.encode_ordinary(text or "")]]
+    expected = [(len(ids), digest(np.array(ids, "<u4").tobytes()), digest((text or "").encode()), ids) for _, text, *_ in rows for ids in [own.encode_ordinary(text or "")]]
     assert sorted(tuple(row)[1:] for row in byte_bpe.encode_documents(docs, ranks).collect()) == sorted(expected)
     back = docs.select(F.coalesce("text", F.lit("")).alias("text"), byte_bpe.token_ids(F.col("text"), ranks).alias("ids")).withColumn("again", byte_bpe.token_text(F.col("ids"), ranks))
     assert back.where("text != again").count() == 0
