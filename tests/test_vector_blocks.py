@@ -55,3 +55,26 @@ def test_many_queries_meet_stored_blocks_without_a_shuffle(spark):
     found = KNN.knn_join(rows, rows, 2, query_id="id", out_index="other", in_place_rows=0, query_block_rows=20, index_block_rows=10)
     plan = found._jdf.queryExecution().toString()
     assert "CartesianProduct" in plan and "CoGroup" not in plan and found.count() == 100
+
+
+def test_a_search_with_bounds_scores_only_rows_within_them_and_passes_on_only_better_ones(sides):
+    queries, index = sides
+    scored = []
+
+    class Counted(KNN.Block):
+        def rough_scores(self, index, order=None):
+            scores = super().rough_scores(index, order)
+            return lambda part, most: scored.append(len(self.rough[part]) * most) or scores(part, most)
+
+    names, days, bounds = np.arange(len(index)), np.arange(len(index)) % 1000, np.arange(len(queries)) % 1000 + 0.5
+    days, bounds = days.astype(float), bounds.copy()
+    days[7], bounds[3] = np.nan, np.nan
+    asked = KNN._in_order(pd.DataFrame({"id": names[:len(queries)], "vec": list(queries), "day": bounds}), Counted)
+    find, rows = KNN.best_search(3, bounded=True)(asked), block(index, names, day=days)
+    first, again = find(rows).to_pandas(), find(block(-index[:500], names[:500], day=days[:500])).to_pandas()
+    exact = round6(queries.astype(float) @ index.T.astype(float))
+    exact[~(days[None, :] >= bounds[:, None]) & ~np.isnan(bounds)[:, None]] = -np.inf
+    best = np.argsort(-exact, axis=1, kind="stable")[:, :3]
+    assert first["_x"].tolist() == [i for row, places in zip(exact, best) for i in places if row[i] > -np.inf]
+    assert scored[0] and sum(scored[:len(scored) // 2]) < 0.7 * exact.size
+    assert len(again) < len(queries)
