@@ -100,3 +100,29 @@ def test_sparse_neighbours_match_brute_force(spark):
     for r in sorted(result.collect(), key=lambda r: (r["id"], r["rank"])):
         got.setdefault(r["id"], []).append((r["neighbour_id"], r["score"]))
     assert got == want
+
+
+def test_keyword_ranks_in_blocks_match_brute_force():
+    import numpy as np
+    import pandas as pd
+
+    from paperlake.functions.vectors import round6
+    from paperlake.operators import knn as KNN
+    from paperlake.operators import tfidf as TF
+
+    random = np.random.default_rng(3)
+    # Some terms are in most texts and others in few; some texts have none or are copies.
+    often = 1 / (1 + np.arange(300)) ** 0.7
+    weights = np.where(random.random((900, 300)) < often, random.random((900, 300)), 0)
+    weights[50:80], weights[100:110] = weights[40], 0
+    asked, held = weights[:400] * (random.random((400, 300)) < 0.2), weights
+    exact = round6(asked @ held.T)
+    own = exact[np.arange(400), np.arange(400)]
+
+    def block(rows, **more):
+        terms = [np.flatnonzero(row).astype(np.int32) for row in rows]
+        return KNN._in_order(pd.DataFrame({"id": np.arange(len(rows)), "terms": terms, "weights": [row[t] for row, t in zip(rows, terms)], **more}), TF.SparseBlock)
+
+    found = KNN.rows_ahead(block(asked, target=np.arange(400), own_score=own), block(held))
+    ahead = (exact > own[:, None]) | ((exact == own[:, None]) & (np.arange(900)[None, :] < np.arange(400)[:, None]))
+    assert (own == 0).any() and found.tolist() == ahead.sum(axis=1).tolist()
