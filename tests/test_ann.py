@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paperlake.operators import ann as ANN
+from paperlake.operators import knn as KNN
 
 
 def clustered(rng, n, dim, centres, noise):
@@ -192,3 +193,13 @@ def test_recall_of_two_levels_on_stored_vectors(spark, data_root):
     titles = EV.materialize(spark, EV.latest_paper_vectors(spark, root).filter("field = 'title'").select(F.col("id").alias("query_id"), "embedding"))
     found = ANN.ann_join(titles, abstracts, 10, num_candidates=300, flat_cells=2)
     assert ANN.recall_at_k(found, knn_join(titles, abstracts, 10)).first()["recall"] >= 0.9
+
+
+def test_cells_grow_slower_than_the_index_and_neighbours_within_one_group_are_found(spark):
+    # Made-up vectors of one dense group, whose neighbours small cells would cut apart.
+    assert ANN.default_cells(400_000, 200) <= 2 * ANN.default_cells(100_000, 200) < 100
+    rows = spark.range(3000).selectExpr("id", "transform(sequence(1, 24), i -> cast(if(i = 1, 2, 0) + pmod(xxhash64(id, i), 2001) / 1000 - 1 as float)) embedding")
+    rows = rows.localCheckpoint()
+    queries = rows.where("id % 10 = 0").withColumnRenamed("id", "query_id")
+    found = ANN.recall_at_k(ANN.ann_join(queries, rows, 10), KNN.knn_join(queries, rows, 10)).first()
+    assert found["queries"] == 300 and found["recall"] > 0.7
