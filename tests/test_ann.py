@@ -203,3 +203,15 @@ def test_cells_grow_slower_than_the_index_and_neighbours_within_one_group_are_fo
     queries = rows.where("id % 10 = 0").withColumnRenamed("id", "query_id")
     found = ANN.recall_at_k(ANN.ann_join(queries, rows, 10), KNN.knn_join(queries, rows, 10)).first()
     assert found["queries"] == 300 and found["recall"] > 0.7
+
+
+def test_vectors_of_questions_are_not_sent_to_every_task(spark, vectors):
+    def nodes(node):
+        yield node
+        for i in range(node.children().size()):
+            yield from nodes(node.children().apply(i))
+
+    dfq, dfx, _, _ = vectors
+    plan = ANN.ann_join(dfq.localCheckpoint(), dfx, 4, n_cells=3)._jdf.queryExecution().executedPlan().initialPlan()
+    sent = [node.output().toString() for node in nodes(plan) if node.nodeName() == "BroadcastExchange"]
+    assert sent and not [columns for columns in sent if "embedding" in columns or "_xv" in columns]
